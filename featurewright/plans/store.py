@@ -434,3 +434,29 @@ FROM g UNPIVOT (feature_value FOR feature_name IN (avg_tx_amount_30d, tx_count_3
 """
 
 
+
+
+def latest_30d_features(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each customer's 30-day features as the store would serve them, computed lazily.
+
+    Cleans, aggregates at ``as_of``, unpivots into log rows and reads them back
+    as the latest wide matrix -- the whole store round trip as one plan, with
+    a single shuffle on the customer key for the aggregate and one for the
+    pivot, and nothing written.
+    """
+    measures = cleaning.cleaned_measures(tables.transactions(spark, data_dir))
+    agg = aggregates.customer_agg_30d(measures, as_of)
+    rows = featurelog.unpivot_features(agg, AGG_30D_FEATURES, as_of, to_datetime(as_of), SOURCE_AGG)
+    return latest.latest_wide(rows, AGG_30D_FEATURES)
+
+
+LATEST_30D_FEATURES_SQL = f"""
+SELECT customer_id AS entity_id, avg(amount_filled) AS avg_tx_amount_30d, CAST(count(*) AS DOUBLE) AS tx_count_30d,
+       CAST(sum(high_value_flag) AS DOUBLE) AS high_value_tx_count_30d
+FROM (SELECT *, CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS amount_filled,
+             CASE WHEN amount >= 100 AND NOT isnan(amount) THEN 1 ELSE 0 END AS high_value_flag
+      FROM customer_transactions WHERE transaction_ts IS NOT NULL)
+WHERE transaction_ts >= TIMESTAMP '2025-09-01 00:00:00' AND transaction_ts <= TIMESTAMP '2025-10-01 00:00:00'
+  AND customer_id IS NOT NULL
+GROUP BY customer_id
+"""
