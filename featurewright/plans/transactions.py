@@ -205,3 +205,82 @@ SELECT customer_id, avg_tx_amount_30d,
 FROM a
 """
 
+
+
+def ingest_transactions(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                        batch_id: str = "initial") -> DataFrame:
+    """Append rows with valid payloads to the raw table and quarantine the rest.
+
+    Reads with the declared schema; the batch lands as one ``batch_id``
+    partition, so re-running a batch replaces it.  The appended row count is
+    observed during the write and kept in ``last_ingest_count``.
+    """
+    from pyspark.sql import Observation
+    from featurewright.sources.store import QUARANTINE, RAW
+    store = FeatureStore(spark, store_dir) if store_dir else FeatureStore.fresh(spark)
+    tagged = cleaning.tag_payload_validity(tables.transactions(spark, data_dir))
+    obs = Observation("ingest")
+    store.write_raw_batch(cleaning.good_rows(tagged).observe(obs, F.count(F.lit(1)).alias("rows")), batch_id, RAW)
+    store.write_raw_batch(cleaning.bad_rows(tagged), batch_id, QUARANTINE)
+    ingest_transactions.last_ingest_count = int(obs.get["rows"])
+    return store.raw(RAW)
+
+
+INGEST_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, transaction_ts, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+       channel, metadata, loaded_at
+FROM customer_transactions WHERE metadata IS NULL OR json_valid(metadata)
+"""
+
+
+def upsert_transactions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge re-sent and corrected rows: the last-arrived version of each transaction id.
+
+    The merge is written as the current table; re-running on it changes nothing.
+    """
+    from featurewright.operators.latest import last_arrived
+    store = FeatureStore(spark, store_dir) if store_dir else FeatureStore.fresh(spark)
+    merged = last_arrived(tables.transactions(spark, data_dir))
+    merged.write.mode("overwrite").parquet(store.path("transactions_current"))
+    return store.read("transactions_current")
+
+
+UPSERT_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, transaction_ts, amount, channel, metadata, loaded_at
+FROM customer_transactions QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC) = 1
+"""
+
+
+def rolling_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction, the customer's amount sum and count over the trailing 7 and 30 days."""
+    from featurewright.operators.sequence import trailing_time_sums
+    rows = (cleaning.clean_transactions(tables.transactions(spark, data_dir))
+            .where(F.col("customer_id").isNotNull())
+            .select("transaction_id", "customer_id", "transaction_ts", "amount_filled"))
+    return trailing_time_sums(rows, "customer_id", "transaction_ts", "amount_filled", [7, 30])
+
+
+ROLLING_TIME_WINDOW_SQL = """
+WITH c AS (SELECT transaction_id, customer_id, transaction_ts,
+                  CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS amount_filled
+           FROM customer_transactions WHERE transaction_ts IS NOT NULL AND customer_id IS NOT NULL)
+SELECT transaction_id, customer_id, transaction_ts, amount_filled,
+       sum(amount_filled) OVER w7 AS sum_7d, count(*) OVER w7 AS cnt_7d,
+       sum(amount_filled) OVER w30 AS sum_30d, count(*) OVER w30 AS cnt_30d
+FROM c
+WINDOW w7 AS (PARTITION BY customer_id ORDER BY transaction_ts RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY customer_id ORDER BY transaction_ts RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND CURRENT ROW)
+"""
+
+
+STREAM_WINDOW_FEATURES_SQL = """
+WITH c AS (SELECT customer_id, transaction_ts,
+                  CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS a,
+                  CASE WHEN amount >= 100 AND NOT isnan(amount) THEN 1 ELSE 0 END AS f
+           FROM customer_transactions WHERE transaction_ts IS NOT NULL AND customer_id IS NOT NULL),
+     s AS (SELECT customer_id, CAST(transaction_ts AS DATE) - CAST(i AS INTEGER) AS start, a, f
+           FROM c, range(0, 30) AS r(i))
+SELECT customer_id, CAST(start AS TIMESTAMP) AS window_start, CAST(start AS TIMESTAMP) + INTERVAL 30 DAY AS window_end,
+       avg(a) AS avg_tx_amount_30d, count(*) AS tx_count_30d, CAST(sum(f) AS BIGINT) AS high_value_tx_count_30d
+FROM s GROUP BY customer_id, start
+"""
