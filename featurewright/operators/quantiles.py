@@ -33,12 +33,15 @@ def _group_cond(group_cols, key):
 
 def order_statistics(values: DataFrame, value_col: str, targets: dict[tuple, set[int]],
                      group_cols: list[str], group_bounds: dict[tuple, tuple[float, float]],
-                     buckets: int = 1024, max_collect: int = 20000) -> dict[tuple, dict[int, float]]:
+                     buckets: int = 1024, max_collect: int = 20000,
+                     group_sizes: dict[tuple, int] | None = None) -> dict[tuple, dict[int, float]]:
     """The k-th smallest value (0-based) for each group and wanted rank k."""
     # state per (group, rank): [lo, hi, below] -- values < lo number ``below``
     state = {(g, k): [group_bounds[g][0], group_bounds[g][1], 0] for g, ks in targets.items() for k in ks}
     found: dict[tuple, dict[int, float]] = defaultdict(dict)
     v = F.col(value_col)
+    sizes = group_sizes or {}
+    first = True
     while state:
         for (g, k), (lo, hi, _below) in list(state.items()):
             if lo == hi:
@@ -47,53 +50,71 @@ def order_statistics(values: DataFrame, value_col: str, targets: dict[tuple, set
         if not state:
             break
         keys = list(state.keys())
-        tags = [F.when(_group_cond(group_cols, key[0]) & (v >= F.lit(state[key][0])) & (v <= F.lit(state[key][1])),
-                       F.lit(i)) for i, key in enumerate(keys)]
-        los = F.array(*[F.lit(float(state[key][0])) for key in keys])
-        widths = F.array(*[F.lit(float(state[key][1] - state[key][0])) for key in keys])
-        tagged = (values.select(v.alias("v"), *[F.col(c) for c in group_cols], F.explode(F.array(*tags)).alias("t"))
-                  .where(F.col("t").isNotNull()))
-        t1 = F.col("t") + 1
-        bucket = F.least(F.lit(buckets - 1), F.floor((F.col("v") - F.element_at(los, t1))
-                                                     / F.element_at(widths, t1) * F.lit(buckets)).cast("int"))
-        hist = (tagged.groupBy("t", bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .collect())
-        per_target = defaultdict(list)
-        for r in hist:
-            per_target[r["t"]].append((r["b"], r["n"], r["lo"], r["hi"]))
-        small = []
-        for i, key in enumerate(keys):
-            _g, k = key
-            below = state[key][2]
-            for _b, n, lo, hi in sorted(per_target[i]):
-                if below + n > k:
-                    state[key] = [lo, hi, below]
-                    if lo != hi and n <= max_collect:
-                        small.append(i)
-                    break
-                below += n
+        if first and all(sizes.get(g, max_collect + 1) <= max_collect for g, _k in keys):
+            small = list(range(len(keys)))  # every group is already small: read its values directly
+        else:
+            small = _refine(values, v, keys, state, group_cols, buckets, max_collect)
+        first = False
         if small:
-            conds = [F.when(_group_cond(group_cols, keys[i][0]) & (v >= F.lit(state[keys[i]][0]))
-                            & (v <= F.lit(state[keys[i]][1])), F.lit(i)) for i in small]
-            rows = (values.select(v.alias("v"), *[F.col(c) for c in group_cols], F.explode(F.array(*conds)).alias("t"))
-                    .where(F.col("t").isNotNull())
-                    .groupBy("t", "v").agg(F.count(F.lit(1)).alias("n")).collect())
-            exact = defaultdict(list)
-            for r in rows:
-                exact[r["t"]].append((r["v"], r["n"]))
-            for i in small:
-                g, k = keys[i]
-                below = state[keys[i]][2]
-                for val, n in sorted(exact[i]):
-                    if below + n > k:
-                        found[g][k] = val
-                        break
-                    below += n
-                del state[keys[i]]
+            _resolve(values, v, keys, state, group_cols, small, found)
     return found
 
 
+def _refine(values, v, keys, state, group_cols, buckets, max_collect):
+    """One histogram pass: shrink each bracket to the bin holding its rank.
+
+    Returns the indexes of targets whose bracket is now small enough to read.
+    """
+    tags = [F.when(_group_cond(group_cols, key[0]) & (v >= F.lit(state[key][0])) & (v <= F.lit(state[key][1])),
+                   F.lit(i)) for i, key in enumerate(keys)]
+    los = F.array(*[F.lit(float(state[key][0])) for key in keys])
+    widths = F.array(*[F.lit(float(state[key][1] - state[key][0])) for key in keys])
+    tagged = (values.select(v.alias("v"), *[F.col(c) for c in group_cols], F.explode(F.array(*tags)).alias("t"))
+              .where(F.col("t").isNotNull()))
+    t1 = F.col("t") + 1
+    bucket = F.least(F.lit(buckets - 1), F.floor((F.col("v") - F.element_at(los, t1))
+                                                 / F.element_at(widths, t1) * F.lit(buckets)).cast("int"))
+    hist = (tagged.groupBy("t", bucket.alias("b"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .collect())
+    per_target = defaultdict(list)
+    for r in hist:
+        per_target[r["t"]].append((r["b"], r["n"], r["lo"], r["hi"]))
+    small = []
+    for i, key in enumerate(keys):
+        _g, k = key
+        below = state[key][2]
+        for _b, n, lo, hi in sorted(per_target[i]):
+            if below + n > k:
+                state[key] = [lo, hi, below]
+                if lo != hi and n <= max_collect:
+                    small.append(i)
+                break
+            below += n
+    return small
+
+
+def _resolve(values, v, keys, state, group_cols, small, found):
+    """Read the few values left in small brackets and pick each rank exactly."""
+    conds = [F.when(_group_cond(group_cols, keys[i][0]) & (v >= F.lit(state[keys[i]][0]))
+                    & (v <= F.lit(state[keys[i]][1])), F.lit(i)) for i in small]
+    rows = (values.select(v.alias("v"), *[F.col(c) for c in group_cols], F.explode(F.array(*conds)).alias("t"))
+            .where(F.col("t").isNotNull())
+            .groupBy("t", "v").agg(F.count(F.lit(1)).alias("n")).collect())
+    exact = defaultdict(list)
+    for r in rows:
+        exact[r["t"]].append((r["v"], r["n"]))
+    for i in small:
+        g, k = keys[i]
+        below = state[keys[i]][2]
+        for val, n in sorted(exact[i]):
+            if below + n > k:
+                found[g][k] = val
+                break
+            below += n
+        del state[keys[i]]
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_cols: list[str] | None = None,
                     buckets: int = 1024, max_collect: int = 20000) -> dict[tuple, dict[float, float | None]]:
     """Exact ``percentile_cont`` values per group: ``{group_key: {p: value}}``.
@@ -104,7 +125,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_col
     """
     group_cols = list(group_cols or [])
     values = (df.select(*group_cols, nan_to_null(value_col).cast("double").alias(value_col))
-              .where(F.col(value_col).isNotNull()))
+              .where(F.col(value_col).isNotNull())).persist()
     stats = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.min(value_col).alias("lo"),
                                             F.max(value_col).alias("hi")).collect()
     targets: dict[tuple, set[int]] = {}
@@ -122,7 +143,11 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_col
             ks.update((k0, k1))
             plans[g].append((p, k0, k1, pos - k0))
         targets[g] = ks
-    stats_found = order_statistics(values, value_col, targets, group_cols, bounds, buckets, max_collect)
+    try:
+        stats_found = order_statistics(values, value_col, targets, group_cols, bounds, buckets, max_collect,
+                                       {tuple(r[c] for c in group_cols): r["n"] for r in stats})
+    finally:
+        values.unpersist()
     out: dict[tuple, dict[float, float | None]] = {}
     for g, items in plans.items():
         found = stats_found[g]
