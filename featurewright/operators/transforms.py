@@ -182,7 +182,8 @@ def equal_width_bin(c: str, lo: float | None, hi: float | None, n: int) -> Colum
     if hi == lo:
         return F.when(x.isNotNull(), F.lit(1))
     w = (hi - lo) / n
-    return F.least(F.floor((x - F.lit(lo)) / F.lit(w)) + F.lit(1), F.lit(n)).cast("int")
+    # least() skips NULLs, so guard the NULL input explicitly
+    return F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) / F.lit(w)) + F.lit(1), F.lit(n))).cast("int")
 
 
 def quantile_edges(df: DataFrame, c: str, n: int) -> list[float]:

@@ -67,12 +67,12 @@ def wide_snapshot_write(spark: SparkSession, data_dir: str, at: str = SNAPSHOT_A
 
 WIDE_SNAPSHOT_WRITE_SQL = """
 WITH s AS (SELECT customer_id, count(*) AS n, sum(CAST(sale_amount AS DECIMAL(18,2))) AS s, count(sale_amount) AS k,
-                  max(purchase_date) AS last
+                  CAST(sum(CAST(sale_amount AS DECIMAL(18,2))) * 100 AS BIGINT) AS c, max(purchase_date) AS last
            FROM purchases WHERE purchase_date <= DATE '2025-10-01' GROUP BY customer_id)
 SELECT p.customer_id, TIMESTAMP '2025-10-01 00:00:00' AS feature_timestamp,
        CAST(coalesce(s.n, 0) AS INTEGER) AS total_purchases,
        CAST(coalesce(round(s.s, 2), 0) AS DECIMAL(18,2)) AS total_spent,
-       CAST(round(s.s / s.k, 2) AS DECIMAL(10,2)) AS avg_purchase_amount,
+       CAST(sign(s.c) * ((2 * abs(s.c) + s.k) // (2 * s.k)) / 100 AS DECIMAL(10,2)) AS avg_purchase_amount,
        CAST(DATE '2025-10-01' - s.last AS INTEGER) AS days_since_last_purchase,
        1 AS feature_version
 FROM customer_profiles p LEFT JOIN s ON p.customer_id = s.customer_id
