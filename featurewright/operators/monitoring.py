@@ -100,9 +100,10 @@ def feature_drift(log: DataFrame, t0: str | datetime, t1: str | datetime, bins:
     """
     snap0 = live_latest(log, t0).select("feature_name", "feature_value", F.lit(0).alias("snap"))
     snap1 = live_latest(log, t1).select("feature_name", "feature_value", F.lit(1).alias("snap"))
+    # both snapshots are read by the quantile passes and the bin counts; keep them once
+    both = snap0.unionByName(snap1).persist()
     probs = [i / bins for i in range(1, bins)]
-    edges = exact_quantiles(snap0, "feature_value", probs, ["feature_name"])
-    both = snap0.unionByName(snap1)
+    edges = exact_quantiles(both.where(F.col("snap") == 0), "feature_value", probs, ["feature_name"])
     present = {k[0] for k in edges}
     if not present:
         spark = log.sparkSession
