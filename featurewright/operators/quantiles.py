@@ -7,7 +7,7 @@ falling in each of ``buckets`` equal-width bins of the current bracket, and
 the bracket shrinks to the bin that holds the wanted rank.  Once a bracket
 holds at most ``max_collect`` values (or a single distinct value), those few
 values are read and the rank is resolved exactly.  Only bin counts --
-``buckets`` rows per target -- ever reach the driver.
+``buckets`` rows per target -- ever reach the Spark driver.
 
 Ranks use linear interpolation between order statistics at position
 ``p * (n - 1)`` (0-based), like SQL ``percentile_cont``.
@@ -121,7 +121,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_col
 
     NULL and NaN values are ignored; a group without values is absent.  The
     number of groups should be small (columns or feature names), since each
-    group's result returns to the driver.
+    group's result returns to the Spark driver.
     """
     group_cols = list(group_cols or [])
     values = (df.select(*group_cols, nan_to_null(value_col).cast("double").alias(value_col))

@@ -207,22 +207,37 @@ FROM a
 
 
 
-def ingest_transactions(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                        batch_id: str = "initial") -> DataFrame:
-    """Append rows with valid payloads to the raw table and quarantine the rest.
+def ingest_batch(store: FeatureStore, rows: DataFrame, batch_id: str) -> int:
+    """Validate payloads, write good rows to the raw table and bad ones to quarantine.
 
-    Reads with the declared schema; the batch lands as one ``batch_id``
-    partition, so re-running a batch replaces it.  The appended row count is
-    observed during the write and kept in ``last_ingest_count``.
+    The batch lands as one ``batch_id`` partition of each table, so re-running
+    a batch replaces it.  Returns the number of rows appended to the raw table,
+    observed during the write, and records (batch_id, appended, quarantined)
+    in the store's ``ingest_report`` table.
     """
     from pyspark.sql import Observation
     from featurewright.sources.store import QUARANTINE, RAW
+    tagged = cleaning.tag_payload_validity(rows)
+    good, bad = Observation("good"), Observation("bad")
+    store.write_raw_batch(cleaning.good_rows(tagged).observe(good, F.count(F.lit(1)).alias("n")), batch_id, RAW)
+    store.write_raw_batch(cleaning.bad_rows(tagged).observe(bad, F.count(F.lit(1)).alias("n")), batch_id, QUARANTINE)
+    appended, quarantined = int(good.get["n"]), int(bad.get["n"])
+    report = store.spark.createDataFrame([(str(batch_id), appended, quarantined)],
+                                         "batch_id string, appended bigint, quarantined bigint")
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(store.path("ingest_report")))
+    return appended
+
+
+def ingest_transactions(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                        batch_id: str = "initial") -> DataFrame:
+    """Read raw transactions with the declared schema and ingest them as one batch.
+
+    Returns the raw table; the appended row count is in ``ingest_report``.
+    """
+    from featurewright.sources.store import RAW
     store = FeatureStore(spark, store_dir) if store_dir else FeatureStore.fresh(spark)
-    tagged = cleaning.tag_payload_validity(tables.transactions(spark, data_dir))
-    obs = Observation("ingest")
-    store.write_raw_batch(cleaning.good_rows(tagged).observe(obs, F.count(F.lit(1)).alias("rows")), batch_id, RAW)
-    store.write_raw_batch(cleaning.bad_rows(tagged), batch_id, QUARANTINE)
-    ingest_transactions.last_ingest_count = int(obs.get["rows"])
+    ingest_batch(store, tables.transactions(spark, data_dir), batch_id)
     return store.raw(RAW)
 
 

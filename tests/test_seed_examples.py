@@ -145,3 +145,15 @@ def test_empty_store_keeps_schema(spark):
     agg = aggregates.customer_agg_30d(cleaning.cleaned_measures(empty), "2025-10-21")
     assert agg.count() == 0 and agg.columns == ["customer_id", "avg_tx_amount_30d", "tx_count_30d",
                                                 "high_value_tx_count_30d"]
+
+
+def test_ingest_reports_and_replaces_batches(spark, scratch):
+    from featurewright.plans.transactions import ingest_batch
+    # made-up rows for the test: one malformed payload among the example rows
+    bad = [("e9", "cust09", datetime(2025, 10, 20), 5.0, "web", '{"promo": ', datetime(2025, 10, 21))]
+    store = FeatureStore(spark, f"{scratch}/ingest-store")
+    assert ingest_batch(store, seed_frame(spark, bad), "b1") == 12
+    assert ingest_batch(store, seed_frame(spark, bad), "b1") == 12
+    assert store.raw().count() == 12 and store.raw("quarantine").count() == 1
+    report = store.read("ingest_report").first()
+    assert (report["appended"], report["quarantined"]) == (12, 1)
