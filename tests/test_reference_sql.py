@@ -27,3 +27,15 @@ def test_job_matches_reference_sql(spark, data_root, mod, job, sql, tables):
     data_dir = os.path.join(data_root, tables)
     df = getattr(mod, job)(spark, data_dir)
     assert_matches(df, sql, data_dir, ordered=job in ORDERED)
+
+
+@pytest.mark.parametrize("job", ["rolling_time_window", "calendar_features", "customer_agg_30d", "backfill_daily_features"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, job):
+    data_dir = os.path.join(data_root, "odd")
+    mod = transactions if hasattr(transactions, job) else store
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches(getattr(mod, job)(spark, data_dir), getattr(mod, job.upper() + "_SQL"), data_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
