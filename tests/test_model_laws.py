@@ -40,7 +40,13 @@ def test_regressor_metrics_and_importances(spark, data_dir):
 def test_classifier_beats_majority_share(spark, data_dir):
     acc = {r["split"]: r for r in training.train_classifier(spark, data_dir).collect()}
     assert 0.0 <= acc["test"]["accuracy"] <= 1.0
-    assert acc["train"]["accuracy"] >= 0.5
+    # the majority share of the training rows, from the same label rule and stratified split
+    rows, _ = training.models.training_rows(training.feature_matrix(spark, data_dir), training.TARGET)
+    labelled = training.median_split_label(rows, training.TARGET, "label")
+    split = training.models.stratified_split(labelled, "entity_id", "label", 0.2, 42)
+    counts = [r["count"] for r in split.where(F.col("split") == "train").groupBy("label").count().collect()]
+    assert acc["train"]["n_rows"] == sum(counts)
+    assert acc["train"]["accuracy"] >= max(counts) / sum(counts)
 
 
 def test_noisy_target_residuals(spark, data_dir):
