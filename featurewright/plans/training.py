@@ -151,8 +151,6 @@ def select_by_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.correlation(feature_matrix(spark, data_dir), PREDICTORS, TARGET)
 
 
-SELECT_BY_CORRELATION_SQL = None  # filled below, after the matrix SQL is defined
-
 
 def select_by_model(spark: SparkSession, data_dir: str, keep: int = 3, num_trees: int = 100,
                     max_depth: int = 10, seed: int = 42) -> DataFrame:
