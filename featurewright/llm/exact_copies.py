@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from featurewright.llm.tables import RunFolder, read
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk; each store is closed after its commit, as an open one holds megabytes even when nearly empty.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -29,13 +32,15 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 
 @contextmanager
-def _rocksdb_state(spark: SparkSession):
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+def _state_on_disk(spark: SparkSession):
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def known_digests(spark: SparkSession, feed: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,7 +61,7 @@ def known_digests(spark: SparkSession, feed: str, folder: str, files_per_batch:
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/known/batch={batch_id}")
 
-    with _rocksdb_state(spark):
+    with _state_on_disk(spark):
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/state")
          .foreachBatch(save).trigger(availableNow=True).start().awaitTermination())
     # Ids and counts of a digest only grow, so its newest version has the maxima.
