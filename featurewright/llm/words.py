@@ -63,3 +63,9 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, len(words)))))
     ends = np.minimum(np.arange(len(words)) + n, len(words))
     return mix((sums[ends] - sums[:-1]) * _powers(_INVERSE, len(words)) + np.uint64(n))
+
+
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start up to its end."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, len(words)))))
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(words) + 1)[starts] + (ends - starts).astype(np.uint64))
