@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before it kept and returns what
 goes on; ``run`` writes every result to the shared run folder before the next
-stage reads it, so a lost executor costs no finished stage.
+stage reads it, so a lost executor costs no finished stage.  Rows with one
+``doc_id`` are one document, which stays or goes as a whole; rows without a
+``doc_id`` can't be judged and pass on as they are.
 """
 
 from __future__ import annotations
@@ -35,11 +37,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that recur across the corpus; documents that hold nothing else go."""
-    cut = repeated_phrases.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    rest = docs.join(cut, "doc_id", "left").where("kept IS NULL OR kept != ''")
-    text = F.coalesce("kept", "text")
-    changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return rest.withColumns(changed).select(docs.columns)
+    cut = repeated_phrases.remove_repeats(docs).where("n_removed > 0").select("doc_id", "text_hash", "kept").distinct()
+    same = (docs["doc_id"] == cut["doc_id"]) & (F.xxhash64(docs["text"]) == cut["text_hash"])
+    text = F.coalesce(cut["kept"], docs["text"])
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    rest = docs.join(cut, same, "left").where(cut["kept"].isNull() | (cut["kept"] != ""))
+    return rest.select([changed.get(name, docs[name]).alias(name) for name in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -75,14 +75,16 @@ def known_digests(spark: SparkSession, feed: str, folder: str, files_per_batch:
 def exact_copies(docs: DataFrame, digest_bytes: int = 32, files_per_batch: int | None = None) -> DataFrame:
     """Group documents with identical text; the greatest ``doc_id`` of a group stays.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
-    A null text counts as empty.  Returns one row per document: ``doc_id,
-    keep_id, group_size, kept, text_sha256, keep_file`` (the file holding the
-    kept text; empty if the frame isn't read from files).  An empty table gives
-    no rows.  ``digest_bytes`` shortens the state's key; results don't depend on
-    it, as bytes decide.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null
+    text counts as empty.  Rows without a ``doc_id`` take no part; repeated rows
+    are copies of each other, which stay or go together.  Returns one row per
+    row: ``doc_id, keep_id, group_size, kept, text_sha256, keep_file`` (the file
+    holding the kept text; empty if the frame isn't read from files).  An empty
+    table gives no rows.  ``digest_bytes`` shortens the state's key; results
+    don't depend on it, as bytes decide.
     """
     spark = docs.sparkSession
+    docs = docs.where("doc_id IS NOT NULL")
     run = RunFolder(spark, "exact-copies")
     text = F.coalesce("text", F.lit(""))
     prints = run.keep(docs.select(F.unhex(F.sha2(text, 256)).alias("sha"), "doc_id", F.input_file_name().alias("file")), "prints")
@@ -92,16 +94,16 @@ def exact_copies(docs: DataFrame, digest_bytes: int = 32, files_per_batch: int |
     known = known_digests(spark, feed, run.path, files_per_batch)
     marked = run.keep(keyed.select("digest", "doc_id", "sha").join(known, "digest"), "marked")
 
-    hits = marked.where("seen > 1").select("doc_id", "digest", "keep_id")
-    texts = run.keep(docs.select("doc_id", text.alias("text")).join(hits, "doc_id"), "hit_texts")
-    kept = texts.where("doc_id = keep_id").select("digest", F.col("text").alias("kept_text"))
+    hits = marked.where("seen > 1").select("doc_id", "sha", "digest", "keep_id").distinct()
+    texts = run.keep(docs.select("doc_id", text.alias("text")).join(hits, "doc_id").where(F.unhex(F.sha2("text", 256)) == F.col("sha")), "hit_texts")
+    kept = texts.where("doc_id = keep_id").groupBy("digest").agg(F.min("text").alias("kept_text"))
     # Bytes that differ under one digest get a part of their own: 0 is the kept text's part.
     checked = run.keep(texts.join(kept, "digest").select(
-        "doc_id", "digest", F.when(F.col("text") == F.col("kept_text"), F.lit("")).otherwise(F.sha2("text", 512)).alias("part")),
+        "doc_id", "sha", "digest", F.when(F.col("text") == F.col("kept_text"), F.lit("")).otherwise(F.sha2("text", 512)).alias("part")),
         "checked")
     groups = checked.groupBy("digest", "part").agg(F.max("doc_id").alias("group_keep"), F.count("*").alias("group_size"))
-    copies = checked.join(groups, ["digest", "part"]).select("doc_id", "group_keep", "group_size")
-    return (marked.join(copies, "doc_id", "left")
+    copies = checked.distinct().join(groups, ["digest", "part"]).select("doc_id", "sha", "group_keep", "group_size")
+    return (marked.join(copies, ["doc_id", "sha"], "left")
             .withColumn("keep_id", F.coalesce("group_keep", "doc_id"))
             .select("doc_id", "keep_id", F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
                     (F.col("keep_id") == F.col("doc_id")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"), "keep_file"))

@@ -84,14 +84,15 @@ def _fits(a: Column, b: Column, percent: int) -> Column:
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
-    Returns one row per document: ``doc_id, n_shingles, component_id`` (the
-    smallest ``doc_id`` that links reach)``, n_links`` (verified links of its
-    set to others; a lower bound in large families).  Null texts and texts
-    without words have no grams and link with nothing.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
+    one row per document: ``doc_id, n_shingles, component_id`` (the smallest
+    ``doc_id`` that links reach)``, n_links`` (verified links of its set to
+    others; a lower bound in large families).  Null texts and texts without
+    words have no grams and link with nothing.  Rows without a ``doc_id`` take
+    no part; repeated rows are copies like any others.
     """
     run = RunFolder(docs.sparkSession, "jaccard-join")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = run.keep(rows.mapInArrow(_signatures(size, percent), "doc_id long, n long, key binary, alive long, grams array<long>"), "signed")
     known = signed.where("doc_id IS NOT NULL")
     copies = known.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("set_id"))

@@ -64,7 +64,8 @@ NEUTRAL = {"copyright", "as-is"}
 HINTS = ("licen", "copyright", "permission", "redistribution", "rights reserved", "public domain", "cc by", "creative commons", "as is",
          "advertising materials", "endorse or promote")
 
-_ENDS = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+#: A tag such as "SPDX-License-Identifier:" belongs to what follows it.
+_ENDS = re.compile(r"(?<=[.;:!?])(?<!identifier:)\s+|\n\s*\n", re.I)
 _MARKS = re.compile(r"[\"'“”‘’`,()/_*#>]|\(c\)|^\s*(?:\d+|[a-z])[.)]\s", re.M)
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 

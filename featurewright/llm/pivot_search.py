@@ -54,17 +54,17 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, query_pivots: np.nd
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 16, query_block: int = 8192, vector_block: int = 1024) -> DataFrame:
     """The k vectors with the greatest inner product for each query.
 
-    ``vectors`` needs ``vec_id`` (unique) and ``vector`` (an array of whole
-    numbers as doubles); other columns are ignored.  Rows whose vector is null,
-    empty or holds a null take no part.  ``is_query`` says which rows are
+    ``vectors`` needs ``vec_id`` and ``vector`` (an array of whole numbers as
+    doubles); other columns are ignored.  Rows whose id is null, or whose vector
+    is null, empty or holds a null, take no part; repeated rows count once.  ``is_query`` says which rows are
     queries; each is compared with every row but itself, of its own length.
     Returns ``query_id, rank`` (from 1)``, vec_id, score``; equal scores are
     ranked by ``vec_id``.  No rows or no queries give an empty result.
     """
     spark = vectors.sparkSession
     run = RunFolder(spark, "pivot-search")
-    usable = vectors.where(F.size("vector") > 0).where(~F.exists("vector", lambda x: x.isNull()))
-    usable = usable.select(F.col("vec_id").cast("long").alias("vec_id"), "vector", F.size("vector").alias("width"), is_query.alias("is_query"))
+    usable = vectors.where("vec_id IS NOT NULL").where(F.size("vector") > 0).where(~F.exists("vector", lambda x: x.isNull()))
+    usable = usable.select(F.col("vec_id").cast("long").alias("vec_id"), "vector", F.size("vector").alias("width"), is_query.alias("is_query")).distinct()
     # The vectors with the least hashes are the pivots, for each width.
     chosen: dict[int, np.ndarray] = {}
     by_hash = Window.partitionBy("width").orderBy(F.xxhash64("vec_id"), "vec_id")

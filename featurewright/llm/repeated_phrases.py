@@ -72,8 +72,9 @@ def _summarise(window: int):
             plain = [b" ".join((text or "").encode().split()) for text in batch.column("text").to_pylist()]
             lists = [pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array(x.view(np.int64))) for x in (found.anchor, content)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(words.first).astype(np.int64)),
-                 pa.array([hashlib.sha256(text).hexdigest() for text in plain]), *lists], ["doc_id", "n_words", "sha256", "anchors", "contents"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(words.first).astype(np.int64)),
+                 pa.array([hashlib.sha256(text).hexdigest() for text in plain]), *lists],
+                ["doc_id", "text_hash", "n_words", "sha256", "anchors", "contents"])
 
     return run
 
@@ -91,9 +92,9 @@ def _windows(window: int):
             at = np.repeat(found.start[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             text = words.text_of()[at]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array((at - words.first[text]).astype(np.int32)),
+                [batch.column("doc_id").take(pa.array(text)), batch.column("text_hash").take(pa.array(text)), pa.array((at - words.first[text]).astype(np.int32)),
                  pa.array(np.repeat(found.anchor[chosen], sizes).view(np.int64)), pa.array(grams[at].view(np.int64))],
-                ["doc_id", "at", "anchor", "content"])
+                ["doc_id", "text_hash", "at", "anchor", "content"])
 
     return run
 
@@ -135,8 +136,9 @@ def _remove(window: int):
                 lost = gone[words.first[i] + i:words.first[i + 1] + i]
                 rows.append((int(lost.sum()), b" ".join(compress((raw or "").encode().split(), ~lost)).decode()))
             removed, kept = zip(*rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                             ["doc_id", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                ["doc_id", "text_hash", "n_removed", "kept"])
 
     return run
 
@@ -144,37 +146,41 @@ def _remove(window: int):
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Remove every word covered by a window of ``window`` words that also starts anywhere else.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     Words are runs of characters other than the space and 0x09 to 0x0D.  Whole
     texts are judged as given, not on what is left.  Returns one row per
     document: ``doc_id, n_words, n_removed, kept_sha256`` (of the kept words,
-    joined by one space)``, kept`` (these words; null where no word goes).
-    Null texts and those shorter than a window lose nothing.
+    joined by one space)``, kept`` (these words; null where no word goes)``,
+    text_hash`` (``xxhash64`` of the given text).  Null texts and those shorter
+    than a window lose nothing.  Rows without a ``doc_id`` take no part;
+    repeated rows repeat each other's windows.
     """
     run = RunFolder(docs.sparkSession, "repeated-phrases")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    row = ["doc_id", "text_hash"]
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     summary = run.keep(rows.mapInArrow(
-        _summarise(window), "doc_id long, n_words long, sha256 string, anchors array<long>, contents array<long>"), "summary")
-    stretches = (summary.select("doc_id", F.posexplode(F.arrays_zip("anchors", "contents")).alias("stretch", "at"))
-                 .select("doc_id", "stretch", F.col("at.anchors").alias("anchor"), F.col("at.contents").alias("content")))
+        _summarise(window), "doc_id long, text_hash long, n_words long, sha256 string, anchors array<long>, contents array<long>"), "summary")
+    stretches = (summary.select(*row, F.posexplode(F.arrays_zip("anchors", "contents")).alias("stretch", "at"))
+                 .select(*row, "stretch", F.col("at.anchors").alias("anchor"), F.col("at.contents").alias("content")))
     shared = (stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
               .where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("differ")))
-    by_doc = (stretches.select("doc_id", "stretch", "anchor").join(shared, "anchor").groupBy("doc_id")
+    by_doc = (stretches.select(*row, "stretch", "anchor").join(shared, "anchor").groupBy(row)
               .agg(F.collect_list(F.when(~F.col("differ"), F.col("stretch"))).alias("whole"),
                    F.collect_list(F.when(F.col("differ"), F.col("stretch"))).alias("mixed")))
-    held = run.keep(rows.join(by_doc, "doc_id"), "held")
+    held = run.keep(rows.join(by_doc, row), "held")
 
-    windows = run.keep(held.where(F.size("mixed") > 0).select("doc_id", "text", "mixed").mapInArrow(
-        _windows(window), "doc_id long, at int, anchor long, content long"), "windows")
+    windows = run.keep(held.where(F.size("mixed") > 0).select(*row, "text", "mixed").mapInArrow(
+        _windows(window), "doc_id long, text_hash long, at int, anchor long, content long"), "windows")
     recurring = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content")
-    single = windows.join(recurring, ["anchor", "content"]).groupBy("doc_id").agg(F.collect_list("at").alias("windows"))
-    cut = (held.select("doc_id", "text", "whole").join(single, "doc_id", "left").where((F.size("whole") > 0) | F.col("windows").isNotNull())
-           .mapInArrow(_remove(window), "doc_id long, n_removed long, kept string"))
-    return (summary.select("doc_id", "n_words", "sha256").join(cut, "doc_id", "left")
+    single = windows.join(recurring, ["anchor", "content"]).groupBy(row).agg(F.collect_list("at").alias("windows"))
+    cut = (held.select(*row, "text", "whole").join(single, row, "left").where((F.size("whole") > 0) | F.col("windows").isNotNull())
+           .mapInArrow(_remove(window), "doc_id long, text_hash long, n_removed long, kept string")
+           .withColumn("kept_sha256", F.sha2("kept", 256)).dropDuplicates(row))
+    return (summary.select(*row, "n_words", "sha256").join(cut, row, "left")
             .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-                    F.coalesce(F.sha2("kept", 256), "sha256").alias("kept_sha256"), "kept"))
+                    F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept", "text_hash"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of every document before and after, and the digest of what is kept."""
-    return remove_repeats(read(spark, data_dir, "documents")).drop("kept")
+    return remove_repeats(read(spark, data_dir, "documents")).drop("kept", "text_hash")
