@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from featurewright.functions.values import nan_to_null
 
+FAR = 8e307
+
 
 def _group_cond(group_cols, key):
     cond = F.lit(True)
@@ -67,13 +69,15 @@ def _refine(values, v, keys, state, group_cols, buckets, max_collect):
     """
     tags = [F.when(_group_cond(group_cols, key[0]) & (v >= F.lit(state[key][0])) & (v <= F.lit(state[key][1])),
                    F.lit(i)) for i, key in enumerate(keys)]
-    los = F.array(*[F.lit(float(state[key][0])) for key in keys])
-    widths = F.array(*[F.lit(float(state[key][1] - state[key][0])) for key in keys])
+    # Infinite values fall into the outer bins of a bracket with finite ends.
+    ends = [[min(max(float(end), -FAR), FAR) for end in state[key][:2]] for key in keys]
+    los = F.array(*[F.lit(lo) for lo, _ in ends])
+    widths = F.array(*[F.lit(hi - lo or 1.0) for lo, hi in ends])
     tagged = (values.select(v.alias("v"), *[F.col(c) for c in group_cols], F.explode(F.array(*tags)).alias("t"))
               .where(F.col("t").isNotNull()))
     t1 = F.col("t") + 1
-    bucket = F.least(F.lit(buckets - 1), F.floor((F.col("v") - F.element_at(los, t1))
-                                                 / F.element_at(widths, t1) * F.lit(buckets)).cast("int"))
+    place = (F.col("v") - F.element_at(los, t1)) / F.element_at(widths, t1) * F.lit(buckets)
+    bucket = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(buckets - 1.0), place))).cast("int")
     hist = (tagged.groupBy("t", bucket.alias("b"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .collect())

@@ -55,10 +55,11 @@ def correlation(df: DataFrame, features: list[str], target: str) -> DataFrame:
 
     NULL when fewer than two pairs or either side is constant.
     """
-    pairs = (_long(df, features, target, "double")
-             .where(F.col("value").isNotNull() & F.col("other").isNotNull()))
+    both = F.col("value").isNotNull() & F.col("other").isNotNull()
+    pairs = _long(df, features, target, "double").select(
+        "feature", F.when(both, F.col("value")).alias("value"), F.when(both, F.col("other")).alias("other"))
     return (pairs.groupBy("feature")
-            .agg(F.count(F.lit(1)).alias("n_pairs"), F.covar_samp("value", "other").alias("_cov"),
+            .agg(F.count("value").alias("n_pairs"), F.covar_samp("value", "other").alias("_cov"),
                  F.stddev_samp("value").alias("_sx"), F.stddev_samp("other").alias("_sy"))
             .select("feature", "n_pairs",
                     F.when((F.col("n_pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),

@@ -61,7 +61,7 @@ def wide_snapshot_write(spark: SparkSession, data_dir: str, at: str = SNAPSHOT_A
     """Append a typed purchase snapshot per customer at ``at``; returns the rows written."""
     store = _store(spark, store_dir)
     snap = purchase_snapshot(tables.profiles(spark, data_dir), tables.purchases(spark, data_dir), at)
-    store.append_wide(snap)
+    store.write_wide(snap)
     return store.wide().where(F.col("feature_timestamp") == ntz(at))
 
 

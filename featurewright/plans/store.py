@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from featurewright import session as S
-from featurewright.functions.values import to_datetime
+from featurewright.functions.values import ntz, to_datetime
 from featurewright.operators import aggregates, asof, cleaning, featurelog, latest, monitoring, ranking
 from featurewright.operators.transforms import apply_fill, fit_medians
 from featurewright.schemas import AGG_30D_FEATURES, FEATURE_NAMES
@@ -123,6 +123,30 @@ FROM ({_LATEST_SQL.format(where="")}) WHERE entity_id IS NOT NULL AND feature_va
 """
 
 
+def feature_statistics_at(spark: SparkSession, data_dir: str, at: str = AS_OF) -> DataFrame:
+    """The summary as it was at ``at``: one row per feature name, and one without a name for all.
+
+    Only rows that were written by then count, so later backfills change nothing.
+    """
+    log = tables.feature_log(spark, data_dir).where((F.col("feature_ts") <= ntz(at)) & (F.col("created_at") <= ntz(at)))
+    named = monitoring.feature_statistics(log, by_feature=True).withColumn("unique_feature_names", F.lit(1).cast("long"))
+    pooled = monitoring.feature_statistics(log).withColumn("feature_name", F.lit(None).cast("string"))
+    columns = ["feature_name", "total_entities", "total_features", "unique_feature_names", "avg_feature_value", "min_feature_value",
+               "max_feature_value", "std_feature_value"]
+    return named.select(columns).unionByName(pooled.select(columns))
+
+
+_SERVED_SQL = _LATEST_SQL.format(where="WHERE feature_ts <= TIMESTAMP '2025-10-01' AND created_at <= TIMESTAMP '2025-10-01'")
+FEATURE_STATISTICS_AT_SQL = f"""
+SELECT feature_name, count(DISTINCT entity_id) AS total_entities, count(*) AS total_features,
+       count(DISTINCT feature_name) AS unique_feature_names, avg(feature_value) AS avg_feature_value,
+       min(feature_value) AS min_feature_value, max(feature_value) AS max_feature_value,
+       stddev_samp(feature_value) AS std_feature_value
+FROM ({_SERVED_SQL}) WHERE entity_id IS NOT NULL AND feature_value IS NOT NULL
+GROUP BY GROUPING SETS ((feature_name), ())
+"""
+
+
 def feature_statistics_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same summary, one row per feature name."""
     return monitoring.feature_statistics(tables.feature_log(spark, data_dir), by_feature=True)
@@ -282,21 +306,23 @@ def build_store(store: FeatureStore, raw: DataFrame, as_of: str | datetime, over
     agg.createOrReplaceTempView("customer_agg_30d")
     store.append_log(featurelog.unpivot_features(agg, AGG_30D_FEATURES, as_of, created_at, SOURCE_AGG))
     latest.latest_features(store.log()).createOrReplaceTempView("latest_features")
-    store_audit(store, raw_rows=raw).write.mode("overwrite").parquet(store.path("audit"))
+    store_audit(store).write.mode("overwrite").parquet(store.path("audit"))
     return store.own_log().where(F.col("created_at") == F.lit(created_at.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
-def store_audit(store: FeatureStore, raw_rows: DataFrame | None = None) -> DataFrame:
-    """(name, kind, exists, row_count) for the store's tables and views."""
+def store_audit(store: FeatureStore) -> DataFrame:
+    """(name, kind, exists, row_count) for the store's tables and views.
+
+    A view counts only if it reads this store, not another of the session.
+    """
     spark = store.spark
     rows = []
     for name, kind in [(RAW, "table"), (CLEANED, "table"), ("customer_agg_30d", "view"), (LOG, "table"),
                        ("latest_features", "view")]:
         if kind == "view":
-            exists = spark.catalog.tableExists(name)
+            exists = spark.catalog.tableExists(name) and any(
+                S.local_path(store.location) in file for file in spark.table(name).inputFiles())
             count = spark.table(name).count() if exists else None
-        elif name == RAW and raw_rows is not None:
-            exists, count = True, raw_rows.count()
         elif name == LOG:
             exists = store.exists(LOG)
             count = store.log().count() if exists else None
@@ -380,7 +406,7 @@ def refresh_data(spark: SparkSession, data_dir: str, batch_start: str = "2025-10
     store = _store(spark, store_dir, base_log=tables.feature_log(spark, data_dir))
     raw = tables.transactions(spark, data_dir)
     start, end = F.lit(batch_start).cast("timestamp_ntz"), F.lit(batch_end).cast("timestamp_ntz")
-    if not store.exists(RAW):
+    if not store.has_batch(RAW, "initial"):
         store.write_raw_batch(raw.where(F.col("loaded_at") < start), "initial")
     batch_id = to_datetime(batch_start).strftime("%Y%m%dT%H%M%S")
     store.write_raw_batch(raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), batch_id)

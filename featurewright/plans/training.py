@@ -110,7 +110,15 @@ def batch_predict(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 def train_classifier(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42,
                      num_trees: int = 100, max_depth: int = 10, store_dir: str | None = None) -> DataFrame:
-    """Train the High/Low Value forest with a stratified split; accuracy per split.
+    """Train the High/Low Value forest with a stratified split; accuracy per split."""
+    path = _store(spark, store_dir).path("models/classifier")
+    bundle, split = train_classification(spark, data_dir, path, test_size, seed, num_trees, max_depth)
+    return metrics.accuracy(models.predict(bundle, split), "label_code", "prediction", "split")
+
+
+def train_classification(spark: SparkSession, data_dir: str, path: str, test_size: float = 0.2, seed: int = 42,
+                         num_trees: int = 100, max_depth: int = 10):
+    """Fit the High/Low Value forest and save it under ``path``; returns (bundle, labelled rows with a split column).
 
     The label comes from the target's exact median and its source column is
     left out of the predictors; labels are coded alphabetically and the
@@ -123,9 +131,35 @@ def train_classifier(spark: SparkSession, data_dir: str, test_size: float = 0.2,
     split = _materialised(models.stratified_split(coded, "entity_id", "label", test_size, seed))
     train = split.where(F.col("split") == "train")
     bundle = models.fit_forest(train, predictors, "label_code", "classification", num_trees, max_depth, seed, names)
-    bundle.save(spark, _store(spark, store_dir).path("models/classifier"))
-    scored = models.predict(bundle, split)
-    return metrics.accuracy(scored, "label_code", "prediction", "split")
+    bundle.save(spark, path)
+    # The saved copy has no training summary, whose DataFrame would go into every scoring task.
+    return models.ModelBundle.load(spark, path), split
+
+
+def classify(bundle: models.ModelBundle, matrix: DataFrame, entity_id: str | None = None) -> DataFrame:
+    """Code and label of every entity with a feature value, or of one; gaps count as 0.0.
+
+    Raises ``LookupError`` when the wanted entity has no features.
+    """
+    known = matrix.where(F.coalesce(*[F.col(name) for name in FEATURE_NAMES]).isNotNull())
+    if entity_id is not None:
+        known = known.where(F.col("entity_id") == F.lit(entity_id))
+        if known.isEmpty():
+            raise LookupError(f"no features for entity {entity_id!r}")
+    code = F.col("prediction").cast("int")
+    label = F.element_at(F.array(*[F.lit(name) for name in bundle.labels]), code + 1)
+    return models.predict(bundle, known, fill="zero").select(
+        "entity_id", code.alias("predicted_code"), label.alias("predicted_label"))
+
+
+def batch_classify(spark: SparkSession, data_dir: str, entity_id: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """Score latest features with the saved High/Low Value classifier, trained first if there is none."""
+    path = _store(spark, store_dir).path("models/classifier")
+    if S.path_exists(spark, f"{path}/params/_SUCCESS"):
+        bundle = models.ModelBundle.load(spark, path)
+    else:
+        bundle, _ = train_classification(spark, data_dir, path)
+    return classify(bundle, feature_matrix(spark, data_dir), entity_id)
 
 
 def align_serving_features(spark: SparkSession, data_dir: str,

@@ -221,12 +221,16 @@ def ingest_batch(store: FeatureStore, rows: DataFrame, batch_id: str) -> int:
     good, bad = Observation("good"), Observation("bad")
     store.write_raw_batch(cleaning.good_rows(tagged).observe(good, F.count(F.lit(1)).alias("n")), batch_id, RAW)
     store.write_raw_batch(cleaning.bad_rows(tagged).observe(bad, F.count(F.lit(1)).alias("n")), batch_id, QUARANTINE)
-    appended, quarantined = int(good.get["n"]), int(bad.get["n"])
+    appended = int(good.get["n"])
+    _report(store, batch_id, appended, int(bad.get["n"]))
+    return appended
+
+
+def _report(store: FeatureStore, batch_id: str, appended: int, quarantined: int) -> None:
     report = store.spark.createDataFrame([(str(batch_id), appended, quarantined)],
                                          "batch_id string, appended bigint, quarantined bigint")
     (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.path("ingest_report")))
-    return appended
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, store_dir: str | None = None,
@@ -248,6 +252,45 @@ FROM customer_transactions WHERE metadata IS NULL OR json_valid(metadata)
 """
 
 
+def append_new(store: FeatureStore, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Append the first-arrived row of each transaction id that no other batch holds; returns these rows.
+
+    Re-running a batch writes the same rows again in their place.  The number
+    of appended rows goes to the ``ingest_report`` table.
+    """
+    from pyspark.sql import Observation
+    from featurewright.sources.store import RAW, RAW_COLUMNS
+    rest = [c for c in RAW_COLUMNS if c not in ("transaction_id", "loaded_at")]
+    first = (batch.groupBy("transaction_id").agg(F.min(F.struct("loaded_at", *rest)).alias("row"))
+             .select("transaction_id", "row.*").select(RAW_COLUMNS))
+    held = store.raw(RAW, without_batch=batch_id).select("transaction_id")
+    count = Observation("appended")
+    store.write_raw_batch(first.join(held, "transaction_id", "left_anti").observe(count, F.count(F.lit(1)).alias("n")), batch_id)
+    _report(store, batch_id, int(count.get["n"]), 0)
+    return store.batch(RAW, batch_id)
+
+
+def append_new_transactions(spark: SparkSession, data_dir: str, since: str = "2025-10-01 00:00:00",
+                            store_dir: str | None = None) -> DataFrame:
+    """Append what arrived from ``since`` on, without transactions that the raw table already holds."""
+    from featurewright.sources.store import RAW
+    store = FeatureStore(spark, store_dir) if store_dir else FeatureStore.fresh(spark)
+    raw = tables.transactions(spark, data_dir)
+    arriving = F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
+    if not store.has_batch(RAW, "initial"):
+        store.write_raw_batch(raw.where(~arriving), "initial")
+    return append_new(store, raw.where(arriving), f"since {since}")
+
+
+APPEND_NEW_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, transaction_ts, amount, channel, metadata, loaded_at
+FROM customer_transactions
+WHERE loaded_at >= TIMESTAMP '2025-10-01' AND transaction_id NOT IN (
+  SELECT transaction_id FROM customer_transactions WHERE loaded_at < TIMESTAMP '2025-10-01')
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at) = 1
+"""
+
+
 def upsert_transactions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge re-sent and corrected rows: the last-arrived version of each transaction id.
 

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
+#: JSON may repeat a key; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(app_name: str = "featurewright", master: str | None = None,

@@ -8,7 +8,7 @@ Tables
     feature_store          the long, append-only feature log, partitioned by
                            ``feature_date`` (date of ``feature_ts``) so that
                            point-in-time and recent reads prune partitions
-    customer_features      the wide snapshot table, partitioned by snapshot date
+    customer_features      the wide snapshot table, partitioned by snapshot time
     audit                  object/row-count audits
 Views (session temp views)
     customer_agg_30d, latest_features
@@ -16,12 +16,15 @@ Views (session temp views)
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurewright import session as S
-from featurewright.schemas import FEATURE_LOG, RAW_TRANSACTIONS, WIDE_SNAPSHOTS
+from featurewright.operators import monitoring
+from featurewright.schemas import FEATURE_LOG, FEATURE_NAMES, RAW_TRANSACTIONS, WIDE_SNAPSHOTS
 
 RAW = "customer_transactions"
 QUARANTINE = "quarantine"
@@ -64,14 +67,33 @@ class FeatureStore:
         return self.spark.read.parquet(self.path(name))
 
     # ---- raw transactions -------------------------------------------------
-    def write_raw_batch(self, rows: DataFrame, batch_id: str, table: str = RAW) -> None:
-        """Write one batch into ``table``; re-running the same batch replaces it."""
-        (rows.select(RAW_COLUMNS).withColumn("batch_id", F.lit(str(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(table)))
+    def _batch(self, table: str, batch_id: str | int) -> str:
+        return f"{table}/batch_id={quote(str(batch_id), safe='')}"
+
+    def write_batch(self, rows: DataFrame, table: str, batch_id: str | int) -> None:
+        """Write one batch of ``table``; re-running it replaces the batch, also by no rows."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(self.path(self._batch(table, batch_id))))
+
+    def has_batch(self, table: str, batch_id: str | int) -> bool:
+        """True once the batch's write has finished."""
+        return self.exists(f"{self._batch(table, batch_id)}/_SUCCESS")
 
-    def raw(self, table: str = RAW) -> DataFrame:
-        return self.read(table).select(RAW_COLUMNS)
+    def batch(self, table: str, batch_id: str | int) -> DataFrame:
+        return self.read(self._batch(table, batch_id))
+
+    def write_raw_batch(self, rows: DataFrame, batch_id: str, table: str = RAW) -> None:
+        self.write_batch(rows.select(RAW_COLUMNS), table, batch_id)
+
+    def raw(self, table: str = RAW, without_batch: str | None = None) -> DataFrame:
+        """Raw rows of all batches, or all but one; none if nothing was written yet."""
+        if not self.exists(table):
+            return self.spark.createDataFrame([], RAW_TRANSACTIONS)
+        schema = T.StructType(RAW_TRANSACTIONS.fields + [T.StructField("batch_id", T.StringType())])
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        if without_batch is not None:
+            rows = rows.where(F.col("batch_id") != F.lit(without_batch))
+        return rows.select(RAW_COLUMNS)
 
     # ---- cleaned ----------------------------------------------------------
     def write_cleaned(self, cleaned: DataFrame) -> None:
@@ -83,9 +105,18 @@ class FeatureStore:
         if self.exists(LOG) and not overwrite:
             raise StoreExistsError(f"feature log already exists at {self.path(LOG)}; pass overwrite=True")
         empty = self.spark.createDataFrame([], FEATURE_LOG).withColumn("feature_date", F.to_date("feature_ts"))
-        empty.write.mode("overwrite").partitionBy("feature_date").parquet(self.path(LOG))
-
-    def append_log(self, rows: DataFrame) -> None:
+        # static: a dynamic overwrite by no rows would leave every partition in place
+        (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("feature_date").parquet(self.path(LOG)))
+
+    def append_log(self, rows: DataFrame, rules: dict[str, int] | None = None) -> None:
+        """Append feature rows; ``rules`` name the most rows that each quality count may reach.
+
+        Counts are those of ``monitoring.feature_quality``; nothing is written
+        when one is exceeded.
+        """
+        if rules:
+            monitoring.check_quality(monitoring.feature_quality(rows.select(LOG_COLUMNS), FEATURE_NAMES), rules)
         (rows.select(LOG_COLUMNS).withColumn("feature_date", F.to_date("feature_ts"))
          .write.mode("append").partitionBy("feature_date").parquet(self.path(LOG)))
 
@@ -103,9 +134,11 @@ class FeatureStore:
         return self.base_log.select(LOG_COLUMNS).unionByName(own)
 
     # ---- wide snapshots ---------------------------------------------------
-    def append_wide(self, rows: DataFrame) -> None:
-        (rows.select(WIDE_COLUMNS).withColumn("snapshot_date", F.to_date("feature_timestamp"))
-         .write.mode("append").partitionBy("snapshot_date").parquet(self.path(WIDE)))
+    def write_wide(self, rows: DataFrame) -> None:
+        """Add snapshots; rows of a snapshot time that is already stored are replaced."""
+        (rows.select(WIDE_COLUMNS).withColumn("snapshot", F.date_format("feature_timestamp", "yyyyMMdd'T'HHmmssSSSSSS"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot").parquet(self.path(WIDE)))
 
     def wide(self) -> DataFrame:
         return self.read(WIDE).select(WIDE_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from featurewright.schemas import TABLE_SCHEMAS
+from featurewright.session import REPEATED_KEYS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,6 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def transactions(spark, data_dir):
+    """Raw transactions; the session then accepts repeated keys in their payloads."""
+    spark.conf.set(REPEATED_KEYS, "true")
     return read_table(spark, data_dir, "customer_transactions")
 
 
