@@ -7,9 +7,9 @@
 3. Grams of the remaining sets are ordered by frequency, rarest first.  Sets
    with the same size and prefix under that order form one group, and only
    groups that share a prefix gram and fit in size become candidates.
-4. Members are verified on their whole sets.  First each set meets one pivot
-   for each prefix gram, which joins large families in linear work; then all
-   candidates that still lie in different components are verified.
+4. Members are verified on their whole sets.  First each set meets a pivot for
+   each prefix gram, in a few turns, which joins large families in linear work;
+   then all candidates that still lie in different components are verified.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from featurewright.llm.words import Words, gram_hashes
 
 #: Grams per further gram that the first filter asks for.
 SLACK = 16
+#: Turns of joining sets through pivots; each leaves less to the last step, which finds every link that is left.
+PIVOT_TURNS = 4
 
 
 def gram_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
@@ -110,12 +112,13 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     # Step 3: prefixes, rarest grams first; grams of one set alone come first of all and match nothing.
     members = sets.select("id", "n", F.explode("grams").alias("gram"))
     frequent = members.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
-    ordered = members.join(frequent, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"))
+    by_rarity = (members.join(frequent, "gram").groupBy("id", "n")
+                 .agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"), (F.sum("df") / F.col("n")).alias("common")))
     length = F.size("grams") - F.ceil(F.col("n") * percent / 100) + 1
-    prefixes = ordered.where(length > 0).select("id", "n", F.slice("grams", F.lit(1), length.cast("int"))["gram"].alias("prefix"))
+    prefixes = by_rarity.where(length > 0).select("id", "n", "common", F.slice("grams", F.lit(1), length.cast("int"))["gram"].alias("prefix"))
     grouped = prefixes.groupBy("n", "prefix").agg(F.min("id").alias("group"))
-    prefixes = run.keep(prefixes.join(grouped, ["n", "prefix"]).select("id", "n", "group", "prefix"), "prefixes")
-    groups = run.keep(prefixes.where("id = group").select("group", "n", F.explode("prefix").alias("gram")), "groups")
+    prefixes = run.keep(prefixes.join(grouped, ["n", "prefix"]).select("id", "n", "common", "group", "prefix"), "prefixes")
+    groups = run.keep(prefixes.where("id = group").select("group", "n", "common", F.explode("prefix").alias("gram")), "groups")
     in_group = prefixes.select("group", "id")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -126,25 +129,42 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         union = F.size("a_grams") + F.size("b_grams") - shared
         return run.keep(both.where(100 * shared >= percent * union).select("a", "b"), name)
 
-    # Step 4, first half: the members of a group meet its first, groups meet a pivot for each gram.
-    pivots = groups.groupBy("gram").agg(F.min(F.struct(F.xxhash64("group", F.col("gram") % 2), "group", "n")).alias("pivot"))
-    stars = (groups.join(pivots, "gram").where(F.col("group") != F.col("pivot.group")).where(_fits(F.col("n"), F.col("pivot.n"), percent))
-             .select(F.least("group", "pivot.group").alias("a"), F.greatest("group", "pivot.group").alias("b")))
-    links = verified(stars.union(in_group.where("id != group").select(F.col("group").alias("a"), F.col("id").alias("b"))), "star_links")
-    labels = components(links, run, "star")
+    # Step 4, first half: the members of a group meet its first, groups meet a pivot for each gram.  The first pivot
+    # has the most frequent grams, as the original among its copies has; later ones are drawn anew in every round.
+    def ordered(a: Column, b: Column) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    def labelled(frame: DataFrame, node: str, labels: DataFrame | None) -> DataFrame:
+        if labels is None:
+            return frame.withColumn("component", F.col(node))
+        return frame.join(labels.withColumnRenamed("id", node), node, "left").withColumn("component", F.coalesce("component", node))
+
+    labels = tried = links = None
+    for turn in range(PIVOT_TURNS):
+        placed = labelled(groups, "group", labels)
+        drawn = F.xxhash64("group", F.lit(turn)) if turn else F.col("common")
+        pivots = (placed.groupBy("gram").agg(F.max(F.struct(drawn.alias("drawn"), "group", "n", "component")).alias("pivot"),
+                                             F.min("component").alias("least"), F.max("component").alias("most")).where("least < most"))
+        pairs = (placed.join(pivots, "gram").where("component != pivot.component").where(_fits(F.col("n"), F.col("pivot.n"), percent))
+                 .select(*ordered(F.col("group"), F.col("pivot.group"))))
+        if turn == 0:
+            pairs = pairs.union(in_group.where("id != group").select(*ordered(F.col("group"), F.col("id"))))
+        pairs = run.keep(pairs.distinct(), f"pivot_pairs_{turn}")
+        found = verified(pairs, f"pivot_links_{turn}")
+        tried, links = (pairs, found) if turn == 0 else (tried.union(pairs), links.union(found))
+        if found.isEmpty():
+            break
+        labels = components(links, run, f"pivot_{turn}")
 
     # Second half: what shares a gram but no component yet.
-    def labelled(frame: DataFrame) -> DataFrame:
-        return frame.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-    placed = run.keep(labelled(prefixes).select("id", "n", "component", F.explode("prefix").alias("gram")), "placed")
+    placed = run.keep(labelled(prefixes, "id", labels).select("id", "n", "component", F.explode("prefix").alias("gram")), "placed")
     apart = placed.select("gram", "component").distinct()
-    meeting = (apart.join(apart.withColumnRenamed("component", "other"), "gram").where("component < other"))
+    meeting = apart.join(apart.withColumnRenamed("component", "other"), "gram").where("component < other")
     one = placed.select("gram", "component", F.col("id").alias("a"), F.col("n").alias("a_n"))
     two = placed.select("gram", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"))
-    rest = meeting.join(one, ["gram", "component"]).join(two, ["gram", "other"]).where(_fits(F.col("a_n"), F.col("b_n"), percent))
-    tried = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = run.keep(links.union(verified(rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "other_links")), "links")
+    rest = (meeting.join(one, ["gram", "component"]).join(two, ["gram", "other"]).where(_fits(F.col("a_n"), F.col("b_n"), percent))
+            .select(*ordered(F.col("a"), F.col("b"))).distinct().join(tried, ["a", "b"], "left_anti"))
+    links = run.keep(links.union(verified(rest, "other_links")).distinct(), "links")
     labels = components(links, run, "all")
 
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
