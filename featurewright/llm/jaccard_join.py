@@ -79,8 +79,15 @@ def _sets(size: int):
     return build
 
 
-def _fits(a: Column, b: Column, percent: int) -> Column:
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b))
+def _by_gram(frame: DataFrame, columns: list[str], percent: int) -> DataFrame:
+    """A row for each prefix gram; ``left`` counts the set's shared grams from this one on."""
+    rows = frame.select(*columns, F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "gram"))
+    return rows.withColumn("left", F.col("length") - F.col("at") + F.ceil(F.col("n") * percent / 100) - 1).drop("length", "at")
+
+
+def _may_match(a_n: Column, a_left: Column, b_n: Column, b_left: Column, percent: int) -> Column:
+    """False if two sets whose first common gram this is have too few grams left to be similar."""
+    return (100 + percent) * F.least(a_left, b_left) >= percent * (a_n + b_n)
 
 
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -118,7 +125,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     prefixes = by_rarity.where(length > 0).select("id", "n", "common", F.slice("grams", F.lit(1), length.cast("int"))["gram"].alias("prefix"))
     grouped = prefixes.groupBy("n", "prefix").agg(F.min("id").alias("group"))
     prefixes = run.keep(prefixes.join(grouped, ["n", "prefix"]).select("id", "n", "common", "group", "prefix"), "prefixes")
-    groups = run.keep(prefixes.where("id = group").select("group", "n", "common", F.explode("prefix").alias("gram")), "groups")
+    groups = run.keep(_by_gram(prefixes.where("id = group"), ["group", "n", "common"], percent), "groups")
     in_group = prefixes.select("group", "id")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -143,9 +150,10 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     for turn in range(PIVOT_TURNS):
         placed = labelled(groups, "group", labels)
         drawn = F.xxhash64("group", F.lit(turn)) if turn else F.col("common")
-        pivots = (placed.groupBy("gram").agg(F.max(F.struct(drawn.alias("drawn"), "group", "n", "component")).alias("pivot"),
+        pivots = (placed.groupBy("gram").agg(F.max(F.struct(drawn.alias("drawn"), "group", "n", "left", "component")).alias("pivot"),
                                              F.min("component").alias("least"), F.max("component").alias("most")).where("least < most"))
-        pairs = (placed.join(pivots, "gram").where("component != pivot.component").where(_fits(F.col("n"), F.col("pivot.n"), percent))
+        pairs = (placed.join(pivots, "gram").where("component != pivot.component")
+                 .where(_may_match(F.col("n"), F.col("left"), F.col("pivot.n"), F.col("pivot.left"), percent))
                  .select(*ordered(F.col("group"), F.col("pivot.group"))))
         if turn == 0:
             pairs = pairs.union(in_group.where("id != group").select(*ordered(F.col("group"), F.col("id"))))
@@ -157,12 +165,13 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         labels = components(links, run, f"pivot_{turn}")
 
     # Second half: what shares a gram but no component yet.
-    placed = run.keep(labelled(prefixes, "id", labels).select("id", "n", "component", F.explode("prefix").alias("gram")), "placed")
+    placed = run.keep(_by_gram(labelled(prefixes, "id", labels), ["id", "n", "component"], percent), "placed")
     apart = placed.select("gram", "component").distinct()
     meeting = apart.join(apart.withColumnRenamed("component", "other"), "gram").where("component < other")
-    one = placed.select("gram", "component", F.col("id").alias("a"), F.col("n").alias("a_n"))
-    two = placed.select("gram", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"))
-    rest = (meeting.join(one, ["gram", "component"]).join(two, ["gram", "other"]).where(_fits(F.col("a_n"), F.col("b_n"), percent))
+    one = placed.select("gram", "component", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("left").alias("a_left"))
+    two = placed.select("gram", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("left").alias("b_left"))
+    rest = (meeting.join(one, ["gram", "component"]).join(two, ["gram", "other"])
+            .where(_may_match(F.col("a_n"), F.col("a_left"), F.col("b_n"), F.col("b_left"), percent))
             .select(*ordered(F.col("a"), F.col("b"))).distinct().join(tried, ["a", "b"], "left_anti"))
     links = run.keep(links.union(verified(rest, "other_links")).distinct(), "links")
     labels = components(links, run, "all")
