@@ -166,8 +166,10 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     # Second half: what shares a gram but no component yet.
     placed = run.keep(_by_gram(labelled(prefixes, "id", labels), ["id", "n", "component"], percent), "placed")
-    apart = placed.select("gram", "component").distinct()
-    meeting = apart.join(apart.withColumnRenamed("component", "other"), "gram").where("component < other")
+    # Components meet at a gram only if their best members there could match.
+    apart = placed.groupBy("gram", "component").agg(F.max("left").alias("left"), F.min("n").alias("n"))
+    meeting = (apart.join(apart.toDF("gram", "other", "other_left", "other_n"), "gram").where("component < other")
+               .where(_may_match(F.col("n"), F.col("left"), F.col("other_n"), F.col("other_left"), percent)).select("gram", "component", "other"))
     one = placed.select("gram", "component", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("left").alias("a_left"))
     two = placed.select("gram", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("left").alias("b_left"))
     rest = (meeting.join(one, ["gram", "component"]).join(two, ["gram", "other"])
