@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewright.functions.values import date_lit, in_trailing_window
@@ -87,16 +87,25 @@ def purchase_profile(sales: DataFrame, key: str = "customer_id", date_col: str =
                      amount: str = "sale_amount") -> DataFrame:
     """Min, max, exact median and sample deviation of amounts, first and last date.
 
-    The exact median buffer holds the distinct amounts of one customer; that
-    is bounded by the amount domain, not by the customer's row count.
+    Equal amounts of a customer are counted first, so the median is read from
+    a sorted window over distinct amounts, which can spill.
     """
-    return (sales.groupBy(key)
+    x, n, own = F.col(amount), F.col("_n"), Window.partitionBy(key)
+    counts = sales.groupBy(key, amount).agg(F.count(amount).alias("_n"), F.min(date_col).alias("_first"), F.max(date_col).alias("_last"))
+    ranked = (counts.withColumn("_upto", F.sum("_n").over(own.orderBy(amount))).withColumn("_total", F.sum("_n").over(own))
+              .withColumn("_mean", F.sum(x * n).over(own) / F.nullif("_total", F.lit(0))))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - n), x))
+
+    squares = F.sum(n * (x - F.col("_mean")) * (x - F.col("_mean")))
+    return (ranked.groupBy(key)
             .agg(F.min(amount).alias("min_amount"),
                  F.max(amount).alias("max_amount"),
-                 F.median(amount).alias("median_amount"),
-                 F.stddev_samp(amount).alias("std_amount"),
-                 F.min(date_col).alias("first_purchase_date"),
-                 F.max(date_col).alias("last_purchase_date")))
+                 ((at(F.floor((F.col("_total") - 1) / 2)) + at(F.floor(F.col("_total") / 2))) / 2).alias("median_amount"),
+                 F.sqrt(squares / F.nullif(F.sum("_n") - 1, F.lit(0))).alias("std_amount"),
+                 F.min("_first").alias("first_purchase_date"),
+                 F.max("_last").alias("last_purchase_date")))
 
 
 def approx_distinct_daily(df: DataFrame, ts: str = "transaction_ts", key: str = "customer_id",

@@ -1,4 +1,4 @@
-"""Joins: star join, zero-filled left join."""
+"""Joins: star join, lookup join, zero-filled left join."""
 
 from __future__ import annotations
 
@@ -17,6 +17,16 @@ def star_join(facts: DataFrame, customers: DataFrame, products: DataFrame,
     return f.join(customers, "customer_id", "inner").join(products, "product_id", "inner")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_bytes: int = 16 << 20) -> DataFrame:
+    """Left-join a lookup table that has one row for each ``key``.
+
+    A table whose keys take at most ``max_bytes`` is broadcast, so frequent
+    keys stay where they are; a larger one is joined by a shuffle.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 16)).first()[0] or 0
+    return rows.join(F.broadcast(lookup) if size <= max_bytes else lookup, key, "left")
+
+
 def left_join_zero_fill(entities: DataFrame, features: DataFrame, key: str,
                         zeros: dict[str, object] | None = None) -> DataFrame:
     """Every entity gets a row; entities without features get zeros."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurewright.operators.latest import latest_features
 from featurewright.operators.quantiles import exact_quantiles
+from featurewright.session import ensure_checkpoint_dir
 
 
 def _value_stats(prefix_count: str = "total_features"):
@@ -94,14 +95,14 @@ def feature_drift(log: DataFrame, t0: str | datetime, t1: str | datetime, bins:
                   floor: float = 1e-6) -> DataFrame:
     """Mean shift and population stability index per feature between two moments.
 
-    Bin edges are the exact deciles of the t0 values (found by distributed
-    histogram refinement); both snapshots are binned with them and counted
-    with one grouped aggregation.
+    Bin edges are the exact deciles of the t0 values; both snapshots are
+    binned with them and counted with one grouped aggregation.
     """
+    ensure_checkpoint_dir(log.sparkSession)
     snap0 = live_latest(log, t0).select("feature_name", "feature_value", F.lit(0).alias("snap"))
     snap1 = live_latest(log, t1).select("feature_name", "feature_value", F.lit(1).alias("snap"))
-    # both snapshots are read by the quantile passes and the bin counts; keep them once
-    both = snap0.unionByName(snap1).persist()
+    # both snapshots are read for the edges and for the bin counts
+    both = snap0.unionByName(snap1).checkpoint()
     probs = [i / bins for i in range(1, bins)]
     edges = exact_quantiles(both.where(F.col("snap") == 0), "feature_value", probs, ["feature_name"])
     present = {k[0] for k in edges}

@@ -1,13 +1,11 @@
 """Exact quantiles without holding a whole column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  Here an exact order statistic is found by histogram
-refinement: each pass is one distributed aggregation that counts the values
-falling in each of ``buckets`` equal-width bins of the current bracket, and
-the bracket shrinks to the bin that holds the wanted rank.  Once a bracket
-holds at most ``max_collect`` values (or a single distinct value), those few
-values are read and the rank is resolved exactly.  Only bin counts --
-``buckets`` rows per target -- ever reach the Spark driver.
+aggregation buffer.  Here equal values are counted first, so a frequent value
+is one row; the counts are range-partitioned by group and value, and the
+totals of the partitions tell which of them hold the wanted ranks.  Only those
+partitions are numbered.  The Spark driver sees one row for each partition and
+group, and the values found.
 
 Ranks use linear interpolation between order statistics at position
 ``p * (n - 1)`` (0-based), like SQL ``percentile_cont``.
@@ -18,144 +16,65 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurewright.functions.values import nan_to_null
+from featurewright.session import ensure_checkpoint_dir
 
-FAR = 8e307
 
-
-def _group_cond(group_cols, key):
-    cond = F.lit(True)
-    for c, v in zip(group_cols, key):
-        cond = cond & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
-    return cond
-
-
-def order_statistics(values: DataFrame, value_col: str, targets: dict[tuple, set[int]],
-                     group_cols: list[str], group_bounds: dict[tuple, tuple[float, float]],
-                     buckets: int = 1024, max_collect: int = 20000,
-                     group_sizes: dict[tuple, int] | None = None) -> dict[tuple, dict[int, float]]:
-    """The k-th smallest value (0-based) for each group and wanted rank k."""
-    # state per (group, rank): [lo, hi, below] -- values < lo number ``below``
-    state = {(g, k): [group_bounds[g][0], group_bounds[g][1], 0] for g, ks in targets.items() for k in ks}
-    found: dict[tuple, dict[int, float]] = defaultdict(dict)
-    v = F.col(value_col)
-    sizes = group_sizes or {}
-    first = True
-    while state:
-        for (g, k), (lo, hi, _below) in list(state.items()):
-            if lo == hi:
-                found[g][k] = lo
-                del state[(g, k)]
-        if not state:
-            break
-        keys = list(state.keys())
-        if first and all(sizes.get(g, max_collect + 1) <= max_collect for g, _k in keys):
-            small = list(range(len(keys)))  # every group is already small: read its values directly
-        else:
-            small = _refine(values, v, keys, state, group_cols, buckets, max_collect)
-        first = False
-        if small:
-            _resolve(values, v, keys, state, group_cols, small, found)
-    return found
-
-
-def _refine(values, v, keys, state, group_cols, buckets, max_collect):
-    """One histogram pass: shrink each bracket to the bin holding its rank.
-
-    Returns the indexes of targets whose bracket is now small enough to read.
-    """
-    tags = [F.when(_group_cond(group_cols, key[0]) & (v >= F.lit(state[key][0])) & (v <= F.lit(state[key][1])),
-                   F.lit(i)) for i, key in enumerate(keys)]
-    # Infinite values fall into the outer bins of a bracket with finite ends.
-    ends = [[min(max(float(end), -FAR), FAR) for end in state[key][:2]] for key in keys]
-    los = F.array(*[F.lit(lo) for lo, _ in ends])
-    widths = F.array(*[F.lit(hi - lo or 1.0) for lo, hi in ends])
-    tagged = (values.select(v.alias("v"), *[F.col(c) for c in group_cols], F.explode(F.array(*tags)).alias("t"))
-              .where(F.col("t").isNotNull()))
-    t1 = F.col("t") + 1
-    place = (F.col("v") - F.element_at(los, t1)) / F.element_at(widths, t1) * F.lit(buckets)
-    bucket = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(buckets - 1.0), place))).cast("int")
-    hist = (tagged.groupBy("t", bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect())
-    per_target = defaultdict(list)
-    for r in hist:
-        per_target[r["t"]].append((r["b"], r["n"], r["lo"], r["hi"]))
-    small = []
-    for i, key in enumerate(keys):
-        _g, k = key
-        below = state[key][2]
-        for _b, n, lo, hi in sorted(per_target[i]):
-            if below + n > k:
-                state[key] = [lo, hi, below]
-                if lo != hi and n <= max_collect:
-                    small.append(i)
-                break
-            below += n
-    return small
-
-
-def _resolve(values, v, keys, state, group_cols, small, found):
-    """Read the few values left in small brackets and pick each rank exactly."""
-    conds = [F.when(_group_cond(group_cols, keys[i][0]) & (v >= F.lit(state[keys[i]][0]))
-                    & (v <= F.lit(state[keys[i]][1])), F.lit(i)) for i in small]
-    rows = (values.select(v.alias("v"), *[F.col(c) for c in group_cols], F.explode(F.array(*conds)).alias("t"))
-            .where(F.col("t").isNotNull())
-            .groupBy("t", "v").agg(F.count(F.lit(1)).alias("n")).collect())
-    exact = defaultdict(list)
-    for r in rows:
-        exact[r["t"]].append((r["v"], r["n"]))
-    for i in small:
-        g, k = keys[i]
-        below = state[keys[i]][2]
-        for val, n in sorted(exact[i]):
-            if below + n > k:
-                found[g][k] = val
-                break
-            below += n
-        del state[keys[i]]
+def _between(low: float, high: float, share: float) -> float:
+    return low if share == 0 or low == high else low + share * (high - low)
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_cols: list[str] | None = None,
-                    buckets: int = 1024, max_collect: int = 20000) -> dict[tuple, dict[float, float | None]]:
+                    num_partitions: int | None = None) -> dict[tuple, dict[float, float]]:
     """Exact ``percentile_cont`` values per group: ``{group_key: {p: value}}``.
 
     NULL and NaN values are ignored; a group without values is absent.  The
     number of groups should be small (columns or feature names), since each
     group's result returns to the Spark driver.
     """
-    group_cols = list(group_cols or [])
-    values = (df.select(*group_cols, nan_to_null(value_col).cast("double").alias(value_col))
-              .where(F.col(value_col).isNotNull())).persist()
-    stats = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.min(value_col).alias("lo"),
-                                            F.max(value_col).alias("hi")).collect()
-    targets: dict[tuple, set[int]] = {}
-    bounds = {}
-    plans = {}
-    for r in stats:
-        g = tuple(r[c] for c in group_cols)
-        n = r["n"]
-        bounds[g] = (r["lo"], r["hi"])
-        plans[g] = []
-        ks = set()
-        for p in probs:
-            pos = p * (n - 1)
-            k0, k1 = math.floor(pos), math.ceil(pos)
-            ks.update((k0, k1))
-            plans[g].append((p, k0, k1, pos - k0))
-        targets[g] = ks
-    try:
-        stats_found = order_statistics(values, value_col, targets, group_cols, bounds, buckets, max_collect,
-                                       {tuple(r[c] for c in group_cols): r["n"] for r in stats})
-    finally:
-        values.unpersist()
-    out: dict[tuple, dict[float, float | None]] = {}
-    for g, items in plans.items():
-        found = stats_found[g]
-        out[g] = {p: found[k0] + frac * (found[k1] - found[k0]) for p, k0, k1, frac in items}
+    spark, keys = df.sparkSession, list(group_cols or [])
+    ensure_checkpoint_dir(spark)
+    counts = (df.select(*keys, nan_to_null(value_col).cast("double").alias("_value")).where("_value IS NOT NULL")
+              .groupBy(*keys, "_value").agg(F.count(F.lit(1)).alias("_n")))
+    order = [*keys, "_value"]
+    ranged = counts.repartitionByRange(num_partitions, *order) if num_partitions else counts.repartitionByRange(*order)
+    placed = ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    sizes: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
+    for *group, part, n in placed.groupBy(*keys, "_part").agg(F.sum("_n")).collect():
+        sizes[tuple(group)].append((part, n))
+    if not sizes:
+        return {}
+    totals = {group: sum(n for _, n in parts) for group, parts in sizes.items()}
+    wanted = []
+    for group, parts in sizes.items():
+        places = [p * (totals[group] - 1) for p in probs]
+        ranks, before = {*map(math.floor, places), *map(math.ceil, places)}, 0
+        for part, n in sorted(parts):
+            if inside := [rank for rank in ranks if before <= rank < before + n]:
+                wanted.append((*group, part, before, inside))
+            before += n
+
+    schema = T.StructType([T.StructField(f"_key{i}", df.schema[key].dataType) for i, key in enumerate(keys)])
+    schema = schema.add("_in", T.IntegerType()).add("_before", T.LongType()).add("_ranks", T.ArrayType(T.LongType()))
+    same = F.col("_part") == F.col("_in")
+    for i, key in enumerate(keys):
+        same = same & F.col(key).eqNullSafe(F.col(f"_key{i}"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_part").orderBy("_value"))
+    numbered = placed.join(spark.createDataFrame(wanted, schema), same).withColumn("_upto", upto)
+    here = F.filter("_ranks", lambda rank: (rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_n")))
+    found: dict[tuple, dict[int, float]] = defaultdict(dict)
+    for *group, value, rank in numbered.select(*keys, "_value", F.explode(here)).collect():
+        found[tuple(group)][rank] = value
+
+    out = {}
+    for group, values in found.items():
+        places = {p: p * (totals[group] - 1) for p in probs}
+        out[group] = {p: _between(values[math.floor(at)], values[math.ceil(at)], at - math.floor(at)) for p, at in places.items()}
     return out
 
 

@@ -188,7 +188,7 @@ def dense_rank_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-based code of each purchase's category in sorted category order."""
     p = tables.purchases(spark, data_dir).select("purchase_id", "category")
     codes = ranking.dense_codes(p, "category", "category_code")
-    return (p.join(codes, "category", "left")
+    return (joins.join_lookup(p, codes, "category")
             .select("purchase_id", "category", F.col("category_code").cast("int").alias("category_code")))
 
 

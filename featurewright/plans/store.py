@@ -300,7 +300,7 @@ def build_store(store: FeatureStore, raw: DataFrame, as_of: str | datetime, over
     created_at = created_at or S.write_time()
     store.create_log(overwrite=overwrite)
     store.write_cleaned(cleaning.clean_transactions(raw))
-    cleaned = store.read(CLEANED)
+    cleaned = store.cleaned()
     agg = aggregates.customer_agg_30d(cleaned.select("customer_id", "transaction_ts", "amount_filled",
                                                      "high_value_flag"), as_of)
     agg.createOrReplaceTempView("customer_agg_30d")
@@ -364,25 +364,27 @@ SELECT * FROM (VALUES
 
 
 def refresh_store(store: FeatureStore, as_of: str | datetime, features=("avg_tx_amount_30d",),
-                  within: timedelta = timedelta(hours=1), created_at: datetime | None = None) -> tuple[DataFrame, int]:
+                  within: timedelta = timedelta(hours=1), created_at: datetime | None = None,
+                  measures: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Append fresh 30-day features for entities not written within ``within``.
 
-    Reads the store's cleaned table and log; returns the appended rows and
-    their count (taken from an observation of the write, so the log growing
+    Reads the log's recent dates, and the store's cleaned table unless given
+    cleaned ``measures``; returns the appended rows and their count (taken from an observation of the write, so the log growing
     under the plan cannot change it).  Errors propagate.
     """
     created_at = created_at or S.write_time()
     names = list(features)
-    cleaned = store.read(CLEANED).select("customer_id", "transaction_ts", "amount_filled", "high_value_flag")
-    agg = aggregates.customer_agg_30d(cleaned, as_of)
+    if measures is None:
+        measures = store.cleaned().select("customer_id", "transaction_ts", "amount_filled", "high_value_flag")
+    agg = aggregates.customer_agg_30d(measures, as_of)
     candidates = featurelog.unpivot_features(agg, names, as_of, created_at, SOURCE_AGG)
-    log = store.log()
+    log = store.log(since=to_datetime(as_of) - within)
     fresh = featurelog.skip_fresh(candidates, log, names, as_of, within)
     obs = Observation("refresh")
     store.append_log(fresh.observe(obs, F.count(F.lit(1)).alias("rows")))
     added = int(obs.get["rows"])
     stamp = F.lit(created_at.isoformat(sep=" ")).cast("timestamp_ntz")
-    appended = store.own_log().where((F.col("created_at") == stamp) & (F.col("source") == F.lit(SOURCE_AGG)))
+    appended = store.own_log(since=to_datetime(as_of)).where((F.col("created_at") == stamp) & (F.col("source") == F.lit(SOURCE_AGG)))
     return appended, added
 
 
@@ -390,27 +392,29 @@ def refresh_features(spark: SparkSession, data_dir: str, as_of: str = "2025-10-0
                      store_dir: str | None = None) -> DataFrame:
     """Refresh stale 30-day averages over the given transactions and log; returns appended rows."""
     store = _store(spark, store_dir, base_log=tables.feature_log(spark, data_dir))
-    store.write_cleaned(cleaning.clean_transactions(tables.transactions(spark, data_dir)))
-    appended, _ = refresh_store(store, as_of)
+    appended, _ = refresh_store(store, as_of, measures=cleaning.cleaned_measures(tables.transactions(spark, data_dir)))
     return appended
 
 
 def refresh_data(spark: SparkSession, data_dir: str, batch_start: str = "2025-10-01 00:00:00",
                  batch_end: str = "2025-10-02 00:00:00", as_of: str = "2025-10-02 00:00:00",
                  store_dir: str | None = None) -> DataFrame:
-    """Daily refresh: append the day's batch, rebuild cleaned rows, refresh averages, count entities.
+    """Daily refresh: append and clean the day's batch, refresh averages, count entities.
 
-    The raw table is partitioned by batch id, so re-running the same day
-    replaces its batch rather than adding a second copy.
+    The raw and cleaned tables are partitioned by batch id, so re-running the
+    same day replaces its batch and leaves all others as they are.
     """
     store = _store(spark, store_dir, base_log=tables.feature_log(spark, data_dir))
     raw = tables.transactions(spark, data_dir)
     start, end = F.lit(batch_start).cast("timestamp_ntz"), F.lit(batch_end).cast("timestamp_ntz")
     if not store.has_batch(RAW, "initial"):
         store.write_raw_batch(raw.where(F.col("loaded_at") < start), "initial")
+    for earlier in store.raw_batches():
+        if not store.has_batch(CLEANED, earlier):
+            store.write_batch(cleaning.clean_transactions(store.batch(RAW, earlier)), CLEANED, earlier)
     batch_id = to_datetime(batch_start).strftime("%Y%m%dT%H%M%S")
     store.write_raw_batch(raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), batch_id)
-    store.write_cleaned(cleaning.clean_transactions(store.raw()))
+    store.write_batch(cleaning.clean_transactions(store.batch(RAW, batch_id)), CLEANED, batch_id)
     appended, _ = refresh_store(store, as_of)
     monitoring.count_entities(store.log()).write.mode("overwrite").parquet(store.path("entity_count"))
     return appended

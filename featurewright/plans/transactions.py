@@ -20,7 +20,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, store_dir: str | None
     """Rebuild the cleaned transaction table and return it as written."""
     store = FeatureStore(spark, store_dir) if store_dir else FeatureStore.fresh(spark)
     store.write_cleaned(cleaning.clean_transactions(tables.transactions(spark, data_dir)))
-    return store.read("tx_cleaned")
+    return store.cleaned()
 
 
 # Shared DuckDB fragments: cleaned rows and the 30-day window.

@@ -4,7 +4,7 @@ Tables
     customer_transactions  raw rows, partitioned by ``batch_id`` so that
                            re-running a batch replaces it instead of adding it
     quarantine             rows whose payload failed validation, same layout
-    tx_cleaned             cleaned rows, rebuilt on every refresh
+    tx_cleaned             cleaned rows, partitioned like the raw rows
     feature_store          the long, append-only feature log, partitioned by
                            ``feature_date`` (date of ``feature_ts``) so that
                            point-in-time and recent reads prune partitions
@@ -16,6 +16,7 @@ Views (session temp views)
 
 from __future__ import annotations
 
+from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,9 +96,19 @@ class FeatureStore:
             rows = rows.where(F.col("batch_id") != F.lit(without_batch))
         return rows.select(RAW_COLUMNS)
 
+    def raw_batches(self) -> list[str]:
+        """Ids of the raw batches that were written whole and hold rows."""
+        rows = self.spark.read.schema(T.StructType().add("batch_id", "string")).parquet(self.path(RAW))
+        return [batch for batch, in rows.distinct().collect() if self.has_batch(RAW, batch)]
+
     # ---- cleaned ----------------------------------------------------------
     def write_cleaned(self, cleaned: DataFrame) -> None:
-        cleaned.write.mode("overwrite").parquet(self.path(CLEANED))
+        """Replace the whole table."""
+        (cleaned.withColumn("batch_id", F.lit("initial")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("batch_id").parquet(self.path(CLEANED)))
+
+    def cleaned(self) -> DataFrame:
+        return self.read(CLEANED).drop("batch_id")
 
     # ---- feature log ------------------------------------------------------
     def create_log(self, overwrite: bool = False) -> None:
@@ -120,15 +131,21 @@ class FeatureStore:
         (rows.select(LOG_COLUMNS).withColumn("feature_date", F.to_date("feature_ts"))
          .write.mode("append").partitionBy("feature_date").parquet(self.path(LOG)))
 
-    def own_log(self) -> DataFrame:
-        """Rows appended through this store (empty when none were)."""
+    def own_log(self, since: datetime | None = None) -> DataFrame:
+        """Rows appended through this store (empty when none were).
+
+        With ``since``, feature dates before its day are not read.
+        """
         if not self.exists(LOG):
             return self.spark.createDataFrame([], FEATURE_LOG)
         schema = T.StructType(FEATURE_LOG.fields + [T.StructField("feature_date", T.DateType())])
-        return self.spark.read.schema(schema).parquet(self.path(LOG)).select(LOG_COLUMNS)
+        rows = self.spark.read.schema(schema).parquet(self.path(LOG))
+        if since is not None:
+            rows = rows.where(F.col("feature_date") >= F.lit(since.date()))
+        return rows.select(LOG_COLUMNS)
 
-    def log(self) -> DataFrame:
-        own = self.own_log()
+    def log(self, since: datetime | None = None) -> DataFrame:
+        own = self.own_log(since)
         if self.base_log is None:
             return own
         return self.base_log.select(LOG_COLUMNS).unionByName(own)

@@ -92,13 +92,13 @@ def test_global_positions_and_dense_codes(spark):
     assert [codes[k] for k in sorted(codes)] == list(range(len(codes)))
 
 
-@pytest.mark.parametrize("buckets,max_collect", [(4, 3), (16, 50), (1024, 20000)])
-def test_exact_quantiles_refinement(spark, buckets, max_collect):
+@pytest.mark.parametrize("partitions", [None, 1, 5, 40])
+def test_exact_quantiles(spark, partitions):
     rnd = np.random.default_rng(5)
     vals = np.concatenate([rnd.normal(0, 1, 300), np.full(80, 2.5), rnd.exponential(100, 120)])
     df = spark.createDataFrame([(float(v), i % 3) for i, v in enumerate(vals)], "v double, g int")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = quantiles.exact_quantiles(df, "v", probs, ["g"], buckets=buckets, max_collect=max_collect)
+    got = quantiles.exact_quantiles(df, "v", probs, ["g"], partitions)
     for g in range(3):
         sub = vals[[i % 3 == g for i in range(len(vals))]]
         for p in probs:

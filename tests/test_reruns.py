@@ -119,8 +119,10 @@ def test_a_feature_without_pairs_has_a_correlation_row(spark):
 
 def test_quantiles_with_infinite_values(spark):
     rows = spark.range(3000).selectExpr("CASE id WHEN 0 THEN double('-inf') WHEN 1 THEN double('inf') ELSE double(id) END AS v")
-    found = quantiles.order_statistics(rows, "v", {(): {0, 1500, 2999}}, [], {(): (float("-inf"), float("inf"))}, max_collect=10)
-    assert found[()] == {0: float("-inf"), 1500: 1501.0, 2999: float("inf")}
+    found = quantiles.exact_quantiles(rows, "v", [0, 0.5, 1], num_partitions=7)
+    assert found[()] == {0: float("-inf"), 0.5: 1500.5, 1: float("inf")}
+    same = quantiles.exact_quantiles(spark.range(900).selectExpr("double('inf') AS v", "string(NULL) AS g"), "v", [0.3, 0.5], ["g"], 4)
+    assert same == {(None,): {0.3: float("inf"), 0.5: float("inf")}}
 
 
 def test_classifier_gives_code_and_label(spark, data_root, place):
