@@ -60,13 +60,17 @@ RULES = [
 #: Sentences that go with any licence and aren't unknown text where no rule claims them.
 NEUTRAL = {"copyright", "as-is"}
 
-#: Each licence sentence holds one of these; texts without them need no closer look.
-HINTS = ("licen", "copyright", "permission", "redistribution", "rights reserved", "public domain", "cc by", "creative commons", "as is",
-         "advertising materials", "endorse or promote")
+#: Each known sentence holds one of these words or "cc"; what has none needs no closer look.  As single words they are
+#: found whatever line breaks and marks stand between them and the next word.
+HINTS = ("licen", "copyright", "permission", "redistribution", "reserved", "domain", "commons", "advertising", "endorse", "provided",
+         "-clause")
+#: A sentence with one of these may belong to a licence even if it isn't known.
+LEGAL = HINTS[:4]
 
 #: A tag such as "SPDX-License-Identifier:" belongs to what follows it.
 _ENDS = re.compile(r"(?<=[.;:!?])(?<!identifier:)\s+|\n\s*\n", re.I)
 _MARKS = re.compile(r"[\"'“”‘’`,()/_*#>]|\(c\)|^\s*(?:\d+|[a-z])[.)]\s", re.M)
+_CC = re.compile(r"cc(?<![a-z]cc)(?![a-z])")
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 
 
@@ -75,17 +79,23 @@ def normalise(sentence: str) -> str:
     return " ".join(_MARKS.sub(" ", sentence.lower().replace("licence", "license")).split()).rstrip(".;:!? ")
 
 
+def may_be_known(text: str) -> bool:
+    """False if no known sentence is in the lower-case text."""
+    return any(hint in text for hint in HINTS) or _CC.search(text) is not None
+
+
 def sentence_ids(text: str | None) -> list[tuple[str, str, int, int]]:
     """Identifier, version, start and end of each sentence that may be about a licence."""
-    low = (text or "").lower()
-    if not text or not any(hint in low for hint in HINTS):
+    if not text or not may_be_known(text.lower()):
         return []
     found = []
     edges = [0, *(end.end() for end in _ENDS.finditer(text)), len(text)]
     for start, end in zip(edges, edges[1:]):
+        if not may_be_known(text[start:end].lower()):
+            continue
         plain = normalise(text[start:end])
-        if any(hint in plain for hint in HINTS):
-            name, match = next(((n, m) for n, p in _KNOWN if (m := p.search(plain))), ("unknown", None))
+        name, match = next(((n, m) for n, p in _KNOWN if (m := p.search(plain))), ("unknown", None))
+        if match or any(word in plain for word in LEGAL):
             found.append((name, (match.groupdict().get("v") if match else None) or "", start, end))
     return found
 

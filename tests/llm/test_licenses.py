@@ -1,3 +1,7 @@
+import re
+
+import pytest
+
 from featurewright.llm import licenses
 from tests.llm.helpers import documents, odd_texts
 
@@ -35,6 +39,28 @@ def test_rules_take_the_longest_sequence_first():
     assert [x["license"] for x in lonely] == ["unknown"]
 
 
+def shortest(pattern):
+    """Texts that stand for all matches of a pattern: each choice is made, all that is optional is left out."""
+    group = re.search(r"\((?:\?:|\?P<v>)([^()]*)\)([?*]?)", pattern)
+    if group:
+        choices = [""] if group[2] else group[1].split("|")
+        return [text for choice in choices for text in shortest(pattern[:group.start()] + choice + pattern[group.end():])]
+    return [re.sub(r"\\b|.\?|\.\*", "", choice) for choice in pattern.split("|")]
+
+
+@pytest.mark.parametrize("name, pattern", licenses.SENTENCES)
+def test_every_known_sentence_has_a_hint(name, pattern):
+    assert all(licenses.may_be_known(text) for text in shortest(pattern))
+
+
+@pytest.mark.parametrize("text, name", [
+    ("All rights\nreserved.", "All-Rights-Reserved"), ("This work was placed in the public\n * domain.", "Public-Domain"),
+    ("This text is available as CC-BY-SA 4.0.", "CC-BY-SA-4.0"), ("Given away under _CC zero_", "CC-ZERO"),
+])
+def test_hints_across_line_breaks_and_marks(text, name):
+    assert [x["license"] for x in licenses.match_rules(licenses.sentence_ids(text))] == [name]
+
+
 def test_odd_texts(spark):
     found = licenses.scan_licenses(documents(spark, list(enumerate(odd_texts())))).collect()
     assert [row.spans for row in found] == [[]] * len(odd_texts())
