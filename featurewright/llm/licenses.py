@@ -1,9 +1,9 @@
 """Licence recognition by sentences and rules.
 
-A text is cut into sentences and each is normalised.  Known licence sentences
-get an identifier, with the version they name; ordered rules then match the
-sequence of identifiers, and the first rule that matches at a place claims its
-sentences.  Known sentences that no rule claims are reported as unknown.
+A text is cut into sentences and each is normalised.  Each known phrase in a
+sentence gives an identifier, with the version it names; ordered rules then
+match the sequence of identifiers, and the first rule that matches at a place
+claims its sentences.  Known sentences that no rule claims are reported as unknown.
 """
 
 from __future__ import annotations
@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 
 from featurewright.llm.tables import pieces, read
 
-#: Identifiers of normalised sentences, tried in this order; a group named v is the version.
+#: Words between a licence and its version, which don't name another licence.
+_GAP = r"(?:(?!\b(?:gnu (?:affero |lesser |library )?general|apache|mozilla|eclipse|creative commons|cc|mit|bsd|isc)\b).)*?"
+#: Identifiers of normalised sentences; where two overlap, the earlier in this list counts.  A group named v is the version.
 SENTENCES = [
     ("spdx", r"spdx-license-identifier:? (?P<v>[a-z0-9.+-]+)"),
-    ("gpl-version-or-later", r"gnu general public license.*?version (?P<v>\d(?:\.\d)?)\b.*\blater\b"),
-    ("lgpl-version-or-later", r"gnu (?:lesser|library) general public license.*?version (?P<v>\d(?:\.\d)?)\b.*\blater\b"),
-    ("agpl-version", r"gnu affero general public license(?:.*?version (?P<v>\d(?:\.\d)?)\b)?"),
-    ("lgpl-version", r"gnu (?:lesser|library) general public license(?:.*?version (?P<v>\d(?:\.\d)?)\b)?"),
-    ("gpl-version", r"gnu general public license(?:.*?version (?P<v>\d(?:\.\d)?)\b)?"),
-    ("apache-version", r"apache license(?:.*?version (?P<v>\d(?:\.\d)?)\b)?"),
-    ("mpl-version", r"mozilla public license(?:.*?(?:version|v\.) ?(?P<v>\d(?:\.\d)?)\b)?"),
-    ("epl-version", r"eclipse public license(?:.*?(?:version|v) ?(?P<v>\d(?:\.\d)?)\b)?"),
+    ("gpl-version-or-later", rf"gnu general public license{_GAP}version (?P<v>\d(?:\.\d)?)\b{_GAP}\blater\b"),
+    ("lgpl-version-or-later", rf"gnu (?:lesser|library) general public license{_GAP}version (?P<v>\d(?:\.\d)?)\b{_GAP}\blater\b"),
+    ("agpl-version", rf"gnu affero general public license(?:{_GAP}version (?P<v>\d(?:\.\d)?)\b)?"),
+    ("lgpl-version", rf"gnu (?:lesser|library) general public license(?:{_GAP}version (?P<v>\d(?:\.\d)?)\b)?"),
+    ("gpl-version", rf"gnu general public license(?:{_GAP}version (?P<v>\d(?:\.\d)?)\b)?"),
+    ("apache-version", rf"apache license(?:{_GAP}version (?P<v>\d(?:\.\d)?)\b)?"),
+    ("mpl-version", rf"mozilla public license(?:{_GAP}(?:version|v\.) ?(?P<v>\d(?:\.\d)?)\b)?"),
+    ("epl-version", rf"eclipse public license(?:{_GAP}(?:version|v) ?(?P<v>\d(?:\.\d)?)\b)?"),
     ("cc-version", r"\b(?:cc|creative commons)[ -](?P<v>(?:by|zero|0)(?:[ -](?:nc|sa|nd))*(?: \d(?:\.\d)?)?)\b"),
     ("mit-name", r"\bmit license|licensed under (?:the )?mit\b"),
     ("bsd-name", r"\b(?P<v>[234]-clause) bsd\b|\bbsd license"),
@@ -41,9 +43,9 @@ SENTENCES = [
     ("bsd-advert", r"all advertising materials mentioning features or use of this software"),
     ("bsd-name-use", r"may be used to endorse or promote products"),
     ("public-domain", r"\b(?:released|dedicated|placed) (?:in|to|into) the public domain"),
-    ("as-is", r"software is provided (?:by .*)?as is\b"),
+    ("as-is", r"software is provided (?:by .*?)?as is\b"),
     ("all-rights", r"all rights reserved"),
-    ("copyright", r"copyright.*\d{4}"),
+    ("copyright", r"copyright.*?\d{4}"),
 ]
 #: Licence by identifier sequence, in the order of trial; {v} stands for the version of the first sentence.
 RULES = [
@@ -84,8 +86,30 @@ def may_be_known(text: str) -> bool:
     return any(hint in text for hint in HINTS) or _CC.search(text) is not None
 
 
+#: A tag may join several identifiers; one without digit or hyphen only counts there if it is a usual one.
+_SPDX_MORE = re.compile(r" (?:with [a-z0-9.+-]+ )?(?:or|and) ((?=[a-z.+]*[\d-])[a-z0-9.+-]+|(?:mit|isc|zlib|unlicense|ncsa|postgresql|openssl|ruby|curl)\b)")
+
+
+def known_parts(plain: str) -> list[tuple[str, str]]:
+    """Identifier and version of all that is known in a normalised sentence, in order and without overlaps."""
+    taken: list[tuple[int, int, str, str]] = []
+    for name, pattern in _KNOWN:
+        at = 0
+        while match := pattern.search(plain, at):
+            start, at = match.span()
+            over = max((b for a, b, *_ in taken if a < at and start < b), default=0)
+            if over:
+                at = max(over, start + 1)
+                continue
+            taken.append((start, at, name, match.groupdict().get("v") or ""))
+            while name == "spdx" and (more := _SPDX_MORE.match(plain, at)):
+                taken.append((at, more.end(), name, more[1]))
+                at = more.end()
+    return [(name, version) for _, _, name, version in sorted(taken)]
+
+
 def sentence_ids(text: str | None) -> list[tuple[str, str, int, int]]:
-    """Identifier, version, start and end of each sentence that may be about a licence."""
+    """Identifier and version of all that may be about a licence, with start and end of its sentence."""
     if not text or not may_be_known(text.lower()):
         return []
     found = []
@@ -94,9 +118,10 @@ def sentence_ids(text: str | None) -> list[tuple[str, str, int, int]]:
         if not may_be_known(text[start:end].lower()):
             continue
         plain = normalise(text[start:end])
-        name, match = next(((n, m) for n, p in _KNOWN if (m := p.search(plain))), ("unknown", None))
-        if match or any(word in plain for word in LEGAL):
-            found.append((name, (match.groupdict().get("v") if match else None) or "", start, end))
+        parts = known_parts(plain)
+        if not parts and any(word in plain for word in LEGAL):
+            parts = [("unknown", "")]
+        found += [(name, version, start, end) for name, version in parts]
     return found
 
 
@@ -120,7 +145,8 @@ def match_rules(sentences: list[tuple[str, str, int, int]]) -> list[dict]:
             if name not in NEUTRAL and name != "unknown":
                 found.append({"license": "unknown", "start": start, "end": end})
             at += 1
-    return found
+    # A sentence that names a licence twice gives it once.
+    return list({tuple(span.values()): span for span in found}.values())
 
 
 SPANS = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

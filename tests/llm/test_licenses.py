@@ -41,9 +41,9 @@ def test_rules_take_the_longest_sequence_first():
 
 def shortest(pattern):
     """Texts that stand for all matches of a pattern: each choice is made, all that is optional is left out."""
-    group = re.search(r"\((?:\?:|\?P<v>)([^()]*)\)([?*]?)", pattern)
+    group = re.search(r"\((?:\?:|\?P<v>|(\?!))([^()]*)\)([?*]*)", pattern)
     if group:
-        choices = [""] if group[2] else group[1].split("|")
+        choices = [""] if group[1] or group[3] else group[2].split("|")
         return [text for choice in choices for text in shortest(pattern[:group.start()] + choice + pattern[group.end():])]
     return [re.sub(r"\\b|.\?|\.\*", "", choice) for choice in pattern.split("|")]
 
@@ -61,6 +61,17 @@ def test_hints_across_line_breaks_and_marks(text, name):
     assert [x["license"] for x in licenses.match_rules(licenses.sentence_ids(text))] == [name]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Licensed under either of Apache License, Version 2.0 or MIT license", ["Apache-2.0", "MIT"]),
+    ("MIT License\nMozilla Public License, version 2.0\nApache License\nISC License", ["MIT", "MPL-2.0", "Apache", "ISC"]),
+    ("Under the GNU General Public License or the Apache License, version 2.0, or the Apache License, version 2.0.", ["GPL", "Apache-2.0"]),
+    ("SPDX-License-Identifier: (Apache-2.0 OR MIT)\nand more words", ["APACHE-2.0", "MIT"]),
+    (MIT.replace(".", "").replace("\n\n", "\n"), ["MIT"]),
+])
+def test_all_licences_of_a_sentence(text, names):
+    assert [x["license"] for x in licenses.match_rules(licenses.sentence_ids(text))] == names
+
+
 def test_odd_texts(spark):
     found = licenses.scan_licenses(documents(spark, list(enumerate(odd_texts())))).collect()
     assert [row.spans for row in found] == [[]] * len(odd_texts())
