@@ -24,9 +24,12 @@ SENTENCES = [
     ("spdx", r"spdx-license-identifier:? (?P<v>[a-z0-9.+-]+)"),
     ("gpl-version-or-later", rf"gnu general public license{_GAP}version (?P<v>\d(?:\.\d)?)\b{_GAP}\blater\b"),
     ("lgpl-version-or-later", rf"gnu (?:lesser|library) general public license{_GAP}version (?P<v>\d(?:\.\d)?)\b{_GAP}\blater\b"),
+    ("agpl-version-or-later", rf"gnu affero general public license{_GAP}version (?P<v>\d(?:\.\d)?)\b{_GAP}\blater\b"),
     ("agpl-version", rf"gnu affero general public license(?:{_GAP}version (?P<v>\d(?:\.\d)?)\b)?"),
     ("lgpl-version", rf"gnu (?:lesser|library) general public license(?:{_GAP}version (?P<v>\d(?:\.\d)?)\b)?"),
     ("gpl-version", rf"gnu general public license(?:{_GAP}version (?P<v>\d(?:\.\d)?)\b)?"),
+    ("or-later", rf"^(?:either )?version (?P<v>\d(?:\.\d)?) of the license\b{_GAP}\blater version"),
+    ("of-version", r"^(?:either )?version (?P<v>\d(?:\.\d)?) of the license\b"),
     ("apache-version", rf"apache license(?:{_GAP}version (?P<v>\d(?:\.\d)?)\b)?"),
     ("mpl-version", rf"mozilla public license(?:{_GAP}(?:version|v\.) ?(?P<v>\d(?:\.\d)?)\b)?"),
     ("epl-version", rf"eclipse public license(?:{_GAP}(?:version|v) ?(?P<v>\d(?:\.\d)?)\b)?"),
@@ -47,13 +50,18 @@ SENTENCES = [
     ("all-rights", r"all rights reserved"),
     ("copyright", r"copyright.*?\d{4}"),
 ]
-#: Licence by identifier sequence, in the order of trial; {v} stands for the version of the first sentence.
+#: Licence by identifier sequence, in the order of trial; {v} stands for the last version that its sentences name.
 RULES = [
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-advert", "bsd-name-use"), "BSD-4-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-name-use"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("mit-grant", "mit-notice", "as-is"), "MIT"), (("mit-grant", "mit-notice"), "MIT"), (("isc-grant", "as-is"), "ISC"),
+    # The usual notices name the version after a semicolon.
+    (("gpl-version", "or-later"), "GPL-{v}-or-later"), (("lgpl-version", "or-later"), "LGPL-{v}-or-later"),
+    (("agpl-version", "or-later"), "AGPL-{v}-or-later"),
+    (("gpl-version", "of-version"), "GPL-{v}"), (("lgpl-version", "of-version"), "LGPL-{v}"), (("agpl-version", "of-version"), "AGPL-{v}"),
     (("spdx",), "{v}"), (("gpl-version-or-later",), "GPL-{v}-or-later"), (("lgpl-version-or-later",), "LGPL-{v}-or-later"),
+    (("agpl-version-or-later",), "AGPL-{v}-or-later"),
     (("agpl-version",), "AGPL-{v}"), (("lgpl-version",), "LGPL-{v}"), (("gpl-version",), "GPL-{v}"), (("apache-version",), "Apache-{v}"),
     (("mpl-version",), "MPL-{v}"), (("epl-version",), "EPL-{v}"), (("cc-version",), "CC-{v}"), (("mit-name",), "MIT"),
     (("bsd-name",), "BSD-{v}"), (("isc-name",), "ISC"), (("isc-grant",), "ISC"), (("public-domain",), "Public-Domain"),
@@ -136,7 +144,7 @@ def match_rules(sentences: list[tuple[str, str, int, int]]) -> list[dict]:
                     missing.pop(0)
                 end += 1
             if not missing:
-                version = sentences[at][1].upper().replace(" ", "-")
+                version = next((s[1] for s in reversed(sentences[at:end]) if s[1]), "").upper().replace(" ", "-")
                 found.append({"license": licence.format(v=version).rstrip("-"), "start": sentences[at][2], "end": sentences[end - 1][3]})
                 at = end
                 break

@@ -72,6 +72,17 @@ def test_all_licences_of_a_sentence(text, names):
     assert [x["license"] for x in licenses.match_rules(licenses.sentence_ids(text))] == names
 
 
+@pytest.mark.parametrize("name, version, end, licence", [
+    ("General", "2", ", or (at your option) any later version", "GPL-2-or-later"), ("Lesser General", "2.1", ", or (at your option) any later version", "LGPL-2.1-or-later"),
+    ("Affero General", "3", ", or (at your option) any later version", "AGPL-3-or-later"), ("General", "2", "", "GPL-2"),
+])
+@pytest.mark.parametrize("mark", [";", ","])
+def test_version_after_a_semicolon(name, version, end, licence, mark):
+    text = f"""This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public
+ * License as published by the Free Software Foundation{mark} either version {version} of the License{end}."""
+    assert [x["license"] for x in licenses.match_rules(licenses.sentence_ids(text))] == [licence]
+
+
 def test_odd_texts(spark):
     found = licenses.scan_licenses(documents(spark, list(enumerate(odd_texts())))).collect()
     assert [row.spans for row in found] == [[]] * len(odd_texts())
