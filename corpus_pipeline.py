@@ -17,9 +17,12 @@ from featurewright.llm.tables import RunFolder, read
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language, such as empty ones."""
+    """Drop documents without any recognisable language, such as empty ones; without labels to learn from, those without a letter."""
     model = language_id.train(docs.where(~language_id.held_out()))
-    none = language_id.identify(docs, model).where("lang_pred = 'und'").select("doc_id")
+    if model.languages:
+        none = language_id.identify(docs, model).where("lang_pred = 'und'").select("doc_id")
+    else:
+        none = docs.where(F.col("text").isNull() | ~F.col("text").rlike(r"\p{L}")).select("doc_id")
     return docs.join(none, "doc_id", "left_anti").select(docs.columns)
 
 

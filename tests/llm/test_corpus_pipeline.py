@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.helpers import sentence
 
@@ -29,6 +31,12 @@ def test_stages_keep_clean_documents_and_drop_copies(spark, scratch):
     assert texts[5] == clean[5] and passage not in texts[26] and texts[26].endswith(" b")
 
 
+def test_texts_without_labels_stay(spark):
+    docs = table(spark, enumerate(["some words", None, "", "12 34", "ночь", "1 é"])).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.with_language(spark, docs, "")
+    assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {0, 4, 5}
+
+
 def test_stages_on_no_rows(spark):
     empty = table(spark, [(1, "a")]).limit(0)
     for _, stage in corpus_pipeline.STAGES:
