@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from featurewright.llm.tables import pieces, read
 
-#: Elements whose content is no text of the page.
-SKIPPED = ("script", "style", "noscript", "template", "title", "textarea", "select", "option", "button", "svg", "iframe", "object")
+#: Elements whose content is no text of the page: those that hold no tags and go on to their end tag, and ordinary ones.
+RAW = ("script", "style", "title", "textarea", "iframe")
+LEFT_OUT = {"noscript", "template", "select", "option", "button", "svg", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -40,7 +41,7 @@ ADJACENT, NEAR = 0.4, 1.2
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
-_RAW_END = {name: re.compile(f"</{name}\\s*>", re.I) for name in SKIPPED}
+_RAW_END = {name: re.compile(f"</{name}\\s*>", re.I) for name in RAW}
 
 
 @dataclass
@@ -67,10 +68,40 @@ def _weight(name: str, attributes: str, inside: float) -> float:
     return weight
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it is an end tag, name and attributes of each tag; no name for what holds neither text nor tags."""
+    at, drawing = 0, False
+    while tag := _TAG.search(page, at):
+        start, at = tag.span()
+        ending, name = bool(tag[1]), (tag[2] or "").lower()
+        if name == "svg" or drawing:
+            # Only drawings have elements that end in their start tag.
+            empty = bool(name) and not ending and tag[3].endswith("/")
+            if name == "svg" and not empty:
+                drawing = not ending
+            name = "" if empty else name
+        if not ending and name in _RAW_END:
+            end = _RAW_END[name].search(page, at)
+            at, name = end.end() if end else len(page), ""
+        yield start, at, ending, name, tag[3] or ""
+
+
+def _ended(tags: list[tuple[int, int, bool, str, str]]) -> set[int]:
+    """Where the left-out elements start that have an end tag of their own."""
+    ended, opened = set(), {name: [] for name in LEFT_OUT}
+    for start, _, ending, name, _ in tags:
+        if name in LEFT_OUT:
+            if not ending:
+                opened[name].append(start)
+            elif opened[name]:
+                ended.add(opened[name].pop())
+    return ended
+
+
 def blocks(page: str) -> list[Block]:
     """The rated text blocks of a page, in order; markup errors are tolerated."""
     found: list[Block] = []
-    stack = [("", 0.0, False, 0)]  # element, rating of its surroundings, in a link, number
+    stack = [("", 0.0, False, 0, False)]  # element, rating of its surroundings, in a link, number, left out
     parts: list[str] = []
     linked = number = 0
 
@@ -87,22 +118,27 @@ def blocks(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and not stack[-1][4]:
             parts.append(text)
             linked += len(text) * stack[-1][2]
 
-    at = 0
-    while tag := _TAG.search(page, at):
-        add(page[at:tag.start()])
-        at = tag.end()
-        ending, name = tag[1], (tag[2] or "").lower()
+    at = loose = 0  # loose: the place in the stack of a left-out element without end tag
+    tags = list(_tags(page))
+    ended = _ended(tags)
+    for start, end, ending, name, attributes in tags:
+        add(page[at:start])
+        at = end
         if not name:
             continue
-        if not ending and name in _RAW_END:
-            end = _RAW_END[name].search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if name not in INLINE:
+        flows = name in INLINE or name in LEFT_OUT
+        if loose >= len(stack):
+            loose = 0
+        if loose and (not flows or name == stack[loose][0]):
+            # It holds no more than the text up to the next block.
+            del stack[loose:]
+            loose = 0
+        hidden = stack[-1][4]
+        if not flows and not hidden:
             close()
         if ending:
             # Only look up as far as the nearest element that an end tag can't cross.
@@ -110,10 +146,12 @@ def blocks(page: str) -> list[Block]:
                 if stack[i][0] == name:
                     del stack[i:]
                     break
-                if name in INLINE and stack[i][0] not in INLINE:
+                if name in INLINE and stack[i][0] not in INLINE and i != loose:
                     break
+            if hidden and not flows and not stack[-1][4]:
+                close()
         elif name not in VOID:
-            if name in ("p", "li") or name not in INLINE and stack[-1][0] in INLINE:
+            if name in ("p", "li") or not flows and stack[-1][0] in INLINE:
                 # A new paragraph ends an open one together with what was left open in it.
                 i = len(stack) - 1
                 while i and stack[i][0] in INLINE:
@@ -122,7 +160,10 @@ def blocks(page: str) -> list[Block]:
                     del stack[i:]
             number += 1
             rating = stack[-1][1]
-            stack.append((name, rating + _weight(name, tag[3], rating), name == "a" or stack[-1][2], number))
+            if name in LEFT_OUT and start not in ended:
+                loose = loose or len(stack)
+            stack.append((name, rating + _weight(name, attributes, rating), name == "a" or stack[-1][2], number,
+                          name in LEFT_OUT or stack[-1][4]))
     add(page[at:])
     close()
     return found

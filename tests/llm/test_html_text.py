@@ -22,6 +22,16 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("markup", [
+    "<svg width='1' />", "<svg><title/><path d='M0'/><g><text>No</text></g></svg>", "<datalist><option value=a>No<option value=b>No</datalist>",
+    "<button>No", "<button><b>No</b>", "<select><option>No<option>No</select>", "<noscript><p>No</p><div>No</div></noscript>",
+    "<object><object>No</object>No</object>", "<a href=/><button>No</a>",
+])
+def test_left_out_elements_end_where_they_should(markup):
+    assert html_text.main_text(f"<p>{BODY}</p>{markup}<p>{BODY}</p><button>No</button><p>{BODY}</p>") == " ".join([BODY] * 3)
+    assert html_text.main_text(f"<div><p>{BODY}</p>{markup}</div><p>{BODY}</p>") == f"{BODY} {BODY}"
+
+
 def test_very_long_and_deep_pages():
     assert html_text.main_text(f"<p>{BODY}</p>" * 3000) == " ".join([BODY] * 3000)
     assert html_text.main_text("<div>" * 3000 + f"<p>{BODY}</p>") == BODY
