@@ -10,6 +10,9 @@
 4. Members are verified on their whole sets.  First each set meets a pivot for
    each prefix gram, in a few turns, which joins large families in linear work;
    then all candidates that still lie in different components are verified.
+5. Similar sets now share a component.  To count every set's links, components
+   are cut into blocks, and each two blocks compare all their sets at once.  A
+   set is stored there as its difference from one set of the component.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from featurewright.llm.words import Words, gram_hashes
 SLACK = 16
 #: Turns of joining sets through pivots; each leaves less to the last step, which finds every link that is left.
 PIVOT_TURNS = 4
+#: Sets in a block; large components have larger blocks instead of more than MOST_BLOCKS, unless those held too many grams.
+BLOCK_SETS, MOST_BLOCKS, BLOCK_GRAMS = 256, 64, 1 << 21
 
 
 def gram_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
@@ -90,13 +95,75 @@ def _may_match(a_n: Column, a_left: Column, b_n: Column, b_left: Column, percent
     return (100 + percent) * F.least(a_left, b_left) >= percent * (a_n + b_n)
 
 
+def _membership(owner: np.ndarray, grams: np.ndarray, wanted: np.ndarray, size: int) -> np.ndarray:
+    """A row for each of ``size`` sets with 1 for each wanted gram in it; ``wanted`` is sorted."""
+    at = np.minimum(np.searchsorted(wanted, grams), len(wanted) - 1)
+    hit = wanted[at] == grams
+    out = np.zeros((size, len(wanted)), np.float32)
+    out[owner[hit], at[hit]] = 1
+    return out
+
+
+def linked(one: pa.StructArray, two: pa.StructArray | None, percent: int) -> np.ndarray:
+    """Which sets of two blocks, or of one block if ``two`` is null, are similar: a row for each set of the first."""
+    sides = []
+    for block in (one, one if two is None else two):
+        lengths = block.field("differs").value_lengths().to_numpy()
+        sides.append((np.repeat(np.arange(len(block)), lengths), block.field("differs").flatten().to_numpy(), lengths, block.field("n").to_numpy()))
+    (a_owner, a_grams, a_length, a_n), (b_owner, b_grams, b_length, b_n) = sides
+    if two is None:
+        values, counts = np.unique(a_grams, return_counts=True)
+        common = values[counts > 1]
+    else:
+        common = np.intersect1d(a_grams, b_grams)
+    both = np.zeros((len(a_n), len(b_n)))
+    for at in range(0, len(common), 4096):
+        wanted = common[at:at + 4096]
+        both += _membership(a_owner, a_grams, wanted, len(a_n)) @ _membership(b_owner, b_grams, wanted, len(b_n)).T
+    # Grams in which two sets differ from a third, less those in which both do, are those in which they differ.
+    apart = np.add.outer(a_length, b_length) - 2 * both
+    total = np.add.outer(a_n, b_n)
+    similar = 100 * (total - apart) >= percent * (total + apart)
+    if two is None:
+        np.fill_diagonal(similar, False)
+    return similar
+
+
+def _block_links(percent: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sides in batch.column("sides"):
+                blocks = [side.values for side in sides]
+                similar = linked(blocks[0], blocks[1] if len(blocks) > 1 else None, percent)
+                for block, axis in zip(blocks, (1, 0)):
+                    yield pa.RecordBatch.from_arrays([block.field("id"), pa.array(similar.sum(axis), pa.int64())], ["id", "n_links"])
+
+    return count
+
+
+def _link_counts(sets: DataFrame, labels: DataFrame, run: RunFolder, percent: int) -> DataFrame:
+    """Links of each set in components of three or more: ``id, n_links``."""
+    placed = labels.join(sets, "id")
+    blocks = F.greatest(F.least(F.ceil(F.count("*") / BLOCK_SETS), F.lit(MOST_BLOCKS)), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int")
+    sizes = placed.groupBy("component").agg(F.count("*").alias("members"), blocks.alias("blocks")).where("members > 2")
+    first = sizes.join(sets.select(F.col("id").alias("component"), F.col("grams").alias("first")), "component")
+    differs = F.concat(F.array_except("grams", "first"), F.array_except("first", "grams"))
+    dealt = (placed.join(first, "component")
+             .select("component", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.struct("id", "n", differs.alias("differs")).alias("set"))
+             .groupBy("component", "blocks", "block").agg(F.collect_list("set").alias("sets")))
+    met = (run.keep(dealt, "blocks").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+           .agg(F.collect_list("sets").alias("sides")).where("low = high OR size(sides) = 2"))  # a block may be empty
+    return met.select("sides").mapInArrow(_block_links(percent), "id long, n_links long").groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     one row per document: ``doc_id, n_shingles, component_id`` (the smallest
-    ``doc_id`` that links reach)``, n_links`` (verified links of its set to
-    others; a lower bound in large families).  Null texts and texts without
+    ``doc_id`` that links reach)``, n_links`` (how many other sets are similar
+    to its own; documents with equal sets count as one).  Null texts and texts without
     words have no grams and link with nothing.  Rows without a ``doc_id`` take
     no part; repeated rows are copies like any others.
     """
@@ -178,8 +245,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     links = run.keep(links.union(verified(rest, "other_links")).distinct(), "links")
     labels = components(links, run, "all")
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    of_set = copies.join(labels.join(degree, "id"), F.col("set_id") == F.col("id"), "left").select("key", "set_id", "component", "n_links")
+    # In a component of two, each has one link.
+    degree = labels.join(_link_counts(sets, labels, run, percent), "id", "left").select("id", "component", F.coalesce("n_links", F.lit(1)).alias("n_links"))
+    of_set = copies.join(degree, F.col("set_id") == F.col("id"), "left").select("key", "set_id", "component", "n_links")
     return (known.select("doc_id", "n", "key").join(of_set, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_id", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))

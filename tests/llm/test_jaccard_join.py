@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from featurewright.llm import jaccard_join
 from tests.llm.helpers import documents, odd_texts, sentence
 
@@ -15,6 +17,7 @@ def grams(text, size):
 def expected(rows, size=5, percent=80):
     sets = {doc_id: grams(text, size) for doc_id, text in rows}
     least = {doc_id: doc_id for doc_id in sets}
+    near = {doc_id: set() for doc_id in sets}
 
     def root(x):
         while least[x] != x:
@@ -27,7 +30,10 @@ def expected(rows, size=5, percent=80):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 least[y] = x
-    return sorted((doc_id, len(sets[doc_id]), root(doc_id)) for doc_id, _ in rows)
+                if sets[a] != sets[b]:
+                    near[a].add(sets[b])
+                    near[b].add(sets[a])
+    return sorted((doc_id, len(sets[doc_id]), root(doc_id), len(near[doc_id])) for doc_id, _ in rows)
 
 
 def edited(rnd, text, changes):
@@ -38,7 +44,9 @@ def edited(rnd, text, changes):
     return " ".join(words)
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("block_sets", [256, 3])
+def test_components_and_links_equal_brute_force(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
     rnd = random.Random(11)
     texts = odd_texts()
     for length in (3, 6, 12, 40, 90, 200):
@@ -55,7 +63,7 @@ def test_components_equal_brute_force(spark):
     rows = list(enumerate(texts))
     rows += rows[:3]  # repeated rows
     found = jaccard_join.similar_components(documents(spark, rows).repartition(7))
-    assert sorted((row.doc_id, row.n_shingles, row.component_id) for row in found.collect()) == expected(rows)
+    assert sorted((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found.collect()) == expected(rows)
 
 
 def test_similarity_of_exactly_the_limit_links(spark):
@@ -64,7 +72,7 @@ def test_similarity_of_exactly_the_limit_links(spark):
     # 8 shingles and 6: 6 of 8 is too few; 10 of 8 and 9: 8 of 9 is enough.
     rows.append((5, " ".join(words)))
     found = jaccard_join.similar_components(documents(spark, rows))
-    assert sorted((row.doc_id, row.n_shingles, row.component_id) for row in found.collect()) == expected(rows)
+    assert sorted((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found.collect()) == expected(rows)
 
 
 def test_no_rows(spark):
