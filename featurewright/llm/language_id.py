@@ -150,7 +150,8 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
     totals = np.zeros((len(texts), len(model.languages)))
     totals[filled] = np.add.reduceat(sums, first[filled], axis=0)
     top = totals.argmax(1)
-    # One language throughout is the best path if no stretch of words gains more than a switch costs.
+    # One language throughout is the best path if no stretch of words gains more than a switch costs, nor a stretch from
+    # the text's start and one up to its end together: a path that leaves it out saves one switch between these.
     # Running sums find the best stretch of all texts at once; each text starts far below the one before.
     text_of = np.repeat(np.arange(len(texts)), np.diff(first))
     gain = sums - sums[np.arange(len(sums)), top[text_of]][:, None]
@@ -159,7 +160,10 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
     lowest = np.minimum.accumulate(running[:-1] - shift, axis=0)
     stretch = (running[1:] - shift - lowest).max(1)
     mixed = np.zeros(len(texts), bool)
-    mixed[filled] = np.maximum.reduceat(stretch, first[filled]) > model.switch
+    begin, end = first[filled], first[filled + 1]
+    opening = (np.maximum.reduceat(running[1:], begin, axis=0) - running[begin]).max(1)
+    closing = (running[end] - np.minimum.reduceat(running[:-1], begin, axis=0)).max(1)
+    mixed[filled] = np.maximum(np.maximum.reduceat(stretch, begin), opening + closing) > model.switch
     out = []
     for i in range(len(texts)):
         a, b = first[i], first[i + 1]
@@ -170,7 +174,7 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
         share = np.bincount(path, sizes[a:b], len(model.languages))
         chosen = int(share.argmax())
         others = np.delete(totals[i], chosen)
-        gap = np.clip(totals[i, chosen] - others.max(), -30, 30) if len(others) and not mixed[i] else 30.0
+        gap = np.clip(totals[i, chosen] - others.max(), -30, 30) if len(others) and (path == top[i]).all() else 30.0
         edges = np.concatenate(([0], np.flatnonzero(np.diff(path)) + 1, [b - a]))
         spans = [{"start": int(chars.word_start[a + x] - chars.starts[i]), "end": int(chars.word_end[a + y - 1] - chars.starts[i]),
                   "lang": model.languages[path[x]]} for x, y in zip(edges[:-1], edges[1:])]

@@ -53,3 +53,20 @@ def test_best_path_equals_brute_force():
 
         best = max(itertools.product(range(3), repeat=6), key=value)
         assert np.isclose(value(language_id.best_path(scores, 2.0)), value(best))
+
+
+def test_labels_equal_the_best_path_in_short_mixed_texts():
+    # Made-up words of one letter each, whose scores are drawn at random.
+    rnd = np.random.default_rng(5)
+    text = "a b c d e f"
+    buckets = language_id.Letters([text]).bucket[::2]
+    several = 0
+    for _ in range(3000):
+        letters = np.zeros((language_id.BUCKETS, 3), np.float32)
+        letters[buckets] = rnd.normal(size=(6, 3))
+        model = language_id.LanguageModel(["x", "y", "z"], letters, np.ones((len(language_id.SCRIPT_NAMES) + 1, 3), bool), 2.0)
+        path = language_id.best_path(letters[buckets].astype(float), 2.0)
+        spans = language_id.label_texts([text, text], model)[1][2]
+        assert [model.languages[x] for x, _ in itertools.groupby(path)] == [span["lang"] for span in spans]
+        several += len(spans) > 1
+    assert several > 100
