@@ -9,10 +9,10 @@ many times its text, so windows are first gathered into stretches:
    windows needs one row.  Anchors that occur once rule their stretches out.
 2. Where all stretches of an anchor are equal, all their windows recur.  Where
    they differ, as at the ends of a shared passage, their windows are counted.
-3. The confirmed phrases are compiled into Aho-Corasick automata, one for each
-   shard of documents with the phrases that the shard holds, and the shard's
-   documents are streamed through to locate every occurrence.  An automaton
-   never outgrows its shard, however many phrases the corpus repeats.
+3. The counts tell where each recurring window starts.  In every batch of
+   documents that hold some, an Aho-Corasick automaton of the batch's own
+   phrases marks the words to remove.  An automaton never outgrows its batch,
+   however many phrases the corpus repeats.
 """
 
 from __future__ import annotations
