@@ -1,6 +1,7 @@
 """Hashes of words and word sequences, computed for many texts at once.
 
-Words are runs of bytes other than the space and 0x09 to 0x0D, in UTF-8.
+Words are runs of bytes other than the space and 0x09 to 0x0D, in UTF-8, unless
+other bytes are named as blanks.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Words:
     """The words of several texts: byte positions in ``data``, hashes, and each text's first word."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, blanks: np.ndarray = _SPACE):
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         values = texts.buffers()[2]
@@ -41,7 +42,7 @@ class Words:
             self.data = _LOWER[self.data]
         edges = offsets - offsets[0]
         inner = edges[edges < len(self.data)]
-        blank = np.concatenate(([True], _SPACE[self.data], [True]))
+        blank = np.concatenate(([True], blanks[self.data], [True]))
         starts, ends = ~blank[1:-1] & blank[:-2], ~blank[1:-1] & blank[2:]
         starts[inner] = ~blank[inner + 1]
         ends[inner[inner > 0] - 1] = ~blank[inner[inner > 0]]
