@@ -4,71 +4,35 @@ For each spine row and feature name the answer is the newest log version with
 ``feature_ts <= time`` (newest by feature_ts, created_at, value; NULL last).
 An inequality join would pair every spine row with an entity's whole history,
 and a window over ``partitionBy(entity)`` would put a hot entity's entire log
-in one task.  Instead the lookup is split by calendar day:
-
-* same day -- log rows and spine probes of one (entity, day) are unioned and
-  a running ``max(struct)`` per feature is read off at each probe; log rows
-  sort before probes at equal times, so the bound is inclusive.  A task holds
-  at most one entity-day of rows.
-* earlier days -- the log is first reduced to one row per (entity, day) with
-  partial aggregation, and a running max over those day rows gives, for each
-  probe day, the newest version from any earlier day.  A task holds one row
-  per day of an entity's history, not one per version.
-
-The same-day answer, when present, is always newer than the earlier-days one.
+in one task.  Instead log rows and spine probes are sorted together and
+scanned for the newest version of each feature so far; a huge entity spreads
+over many parts of that scan.  At equal times log rows come before probes, so
+the bound is inclusive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurewright.functions.values import nan_to_null
-
-
-def _pick(name: str):
-    v = F.struct("feature_ts", "created_at", "feature_value")
-    return F.when(F.col("feature_name") == F.lit(name), v)
+from featurewright.operators.sequence import in_parts, scan
 
 
 def asof_features(spine: DataFrame, log: DataFrame, names: list[str], entity_col: str = "customer_id",
-                  time_col: str = "as_of_ts") -> DataFrame:
+                  time_col: str = "as_of_ts", parts: int | None = None) -> DataFrame:
     """Spine rows plus one double column per feature name, as known at each row's time."""
-    cols = [f"_v{i}" for i in range(len(names))]
     versions = (log.where(F.col("entity_id").isNotNull() & F.col("feature_name").isin(names))
-                .select("entity_id", "feature_name", "feature_ts", "created_at",
-                        nan_to_null("feature_value").alias("feature_value"))
-                .withColumn("day", F.to_date("feature_ts")))
+                .select("entity_id", F.col("feature_ts").alias("t"), F.lit(0).alias("side"), "feature_name", "created_at",
+                        nan_to_null("feature_value").alias("feature_value")))
     probes = (spine.select(F.col(entity_col).alias("entity_id"), F.col(time_col).alias("t"))
-              .where(F.col("entity_id").isNotNull() & F.col("t").isNotNull()).distinct()
-              .withColumn("day", F.to_date("t")))
-
-    # Same day: running max per feature over one (entity, day), read at probes.
-    log_side = versions.select("entity_id", "day", F.col("feature_ts").alias("t"), F.lit(0).alias("side"),
-                               *[_pick(n).alias(c) for n, c in zip(names, cols)])
-    probe_side = probes.select("entity_id", "day", "t", F.lit(1).alias("side"),
-                               *[F.lit(None).alias(c) for c in cols])
-    w_day = (Window.partitionBy("entity_id", "day").orderBy("t", "side")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (log_side.unionByName(probe_side, allowMissingColumns=False)
-                .select("entity_id", "day", "t", "side", *[F.max(c).over(w_day).alias(c) for c in cols])
-                .where(F.col("side") == 1).drop("side"))
-
-    # Earlier days: one row per (entity, day) of the log, running max across days.
-    daily = (versions.groupBy("entity_id", "day")
-             .agg(*[F.max(_pick(n)).alias(c) for n, c in zip(names, cols)])
-             .withColumn("side", F.lit(1)))
-    probe_days = probes.select("entity_id", "day").distinct().select(
-        "entity_id", "day", F.lit(0).alias("side"), *[F.lit(None).alias(c) for c in cols])
-    w_hist = (Window.partitionBy("entity_id").orderBy("day", "side")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (daily.unionByName(probe_days.select(*daily.columns))
-               .select("entity_id", "day", "side", *[F.max(c).over(w_hist).alias(f"{c}_e") for c in cols])
-               .where(F.col("side") == 0).drop("side"))
-
-    known = (same_day.join(earlier, ["entity_id", "day"], "left")
-             .select(F.col("entity_id").alias("_e"), F.col("t").alias("_t"),
-                     *[F.coalesce(F.col(c), F.col(f"{c}_e")).getField("feature_value").cast("double").alias(n)
-                       for n, c in zip(names, cols)]))
+              .where(F.col("entity_id").isNotNull() & F.col("t").isNotNull()).distinct().withColumn("side", F.lit(1)))
+    order = ["t", "side"]
+    rows = in_parts(versions.unionByName(probes, allowMissingColumns=True), "entity_id", order, parts)
+    version = F.struct("t", "created_at", "feature_value")
+    newest = {f"_v{i}": (F.max, F.when(F.col("feature_name") == F.lit(n), version)) for i, n in enumerate(names)}
+    known = scan(rows, "entity_id", order, newest).where(F.col("side") == 1).select(
+        F.col("entity_id").alias("_e"), F.col("t").alias("_t"),
+        *[F.col(c)["feature_value"].cast("double").alias(n) for n, c in zip(names, newest)])
     joined = spine.join(known, (spine[entity_col] == known["_e"]) & (spine[time_col] == known["_t"]), "left")
     return joined.select(*spine.columns, *names)

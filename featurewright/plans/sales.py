@@ -116,7 +116,7 @@ def _purchase_rows(spark, data_dir):
 
 def rolling_avg_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean amount over each purchase and the customer's six preceding purchases."""
-    return sequence.rolling_rows(_purchase_rows(spark, data_dir), "customer_id", "purchase_date", ORDER, 6,
+    return sequence.rolling_rows(_purchase_rows(spark, data_dir), "customer_id", ORDER, 6,
                                  {"rolling_avg_7": F.avg("sale_amount")})
 
 
@@ -130,7 +130,7 @@ FROM purchases
 
 def rolling_sum_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and row count over each purchase and the customer's 29 preceding purchases."""
-    return sequence.rolling_rows(_purchase_rows(spark, data_dir), "customer_id", "purchase_date", ORDER, 29,
+    return sequence.rolling_rows(_purchase_rows(spark, data_dir), "customer_id", ORDER, 29,
                                  {"rolling_sum_30": F.sum("sale_amount"), "rolling_count_30": F.count(F.lit(1))})
 
 
@@ -144,7 +144,7 @@ FROM purchases
 
 def cumulative_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of each customer's purchase amounts."""
-    return sequence.running_total(_purchase_rows(spark, data_dir), "customer_id", "purchase_date", ORDER,
+    return sequence.running_total(_purchase_rows(spark, data_dir), "customer_id", ORDER,
                                   "sale_amount", "running_total")
 
 
@@ -157,8 +157,7 @@ FROM purchases
 
 def lag_days_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous purchase date of the customer and the gap in days."""
-    rows = sequence.previous_in_day_chunks(_purchase_rows(spark, data_dir), "customer_id", "purchase_date", ORDER,
-                                           "prev_purchase_date")
+    rows = sequence.previous_value(_purchase_rows(spark, data_dir), "customer_id", ORDER, "prev_purchase_date")
     return rows.withColumn("days_since_prev", F.datediff("purchase_date", "prev_purchase_date"))
 
 
@@ -172,7 +171,7 @@ FROM purchases
 
 def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest known amount before and after each purchase of the customer."""
-    return sequence.fill_forward_backward(_purchase_rows(spark, data_dir), "customer_id", "purchase_date", ORDER,
+    return sequence.fill_forward_backward(_purchase_rows(spark, data_dir), "customer_id", ORDER,
                                           "sale_amount", "amount_ffill", "amount_bfill")
 
 

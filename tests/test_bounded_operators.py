@@ -39,7 +39,7 @@ def _w():
 
 @pytest.mark.parametrize("block", [31, 64, 4096])
 def test_rolling_rows_across_small_blocks(purchases, block):
-    got = sequence.rolling_rows(purchases, "customer_id", "purchase_date", ORDER, 29,
+    got = sequence.rolling_rows(purchases, "customer_id", ORDER, 29,
                                 {"s": F.sum("sale_amount"), "n": F.count(F.lit(1))}, block=block)
     want = purchases.select("*", F.sum("sale_amount").over(_w().rowsBetween(-29, 0)).alias("s"),
                             F.count(F.lit(1)).over(_w().rowsBetween(-29, 0)).alias("n"))
@@ -51,11 +51,11 @@ def test_rolling_rows_across_small_blocks(purchases, block):
 
 
 def test_running_total_and_fills(purchases):
-    got = sequence.running_total(purchases, "customer_id", "purchase_date", ORDER, "sale_amount", "t")
+    got = sequence.running_total(purchases, "customer_id", ORDER, "sale_amount", "t")
     want = purchases.select("*", F.sum("sale_amount").over(_w().rowsBetween(Window.unboundedPreceding, 0)).alias("t"))
     for a, b in zip(_rows(got, got.columns), _rows(want, want.columns)):
         assert a[:4] == b[:4] and (a[4] is None and b[4] is None or math.isclose(a[4], b[4], abs_tol=1e-6))
-    got = sequence.fill_forward_backward(purchases, "customer_id", "purchase_date", ORDER, "sale_amount", "f", "b")
+    got = sequence.fill_forward_backward(purchases, "customer_id", ORDER, "sale_amount", "f", "b")
     want = purchases.select("*", F.last("sale_amount", True).over(_w().rowsBetween(Window.unboundedPreceding, 0)).alias("f"),
                             F.first("sale_amount", True).over(_w().rowsBetween(0, Window.unboundedFollowing)).alias("b"))
     assert _rows(got, got.columns) == _rows(want, want.columns)
@@ -82,6 +82,43 @@ def test_trailing_time_sums(spark):
         assert got[tid] == tuple(expect), tid
 
 
+def test_one_day_of_one_customer_spreads_over_parts(spark):
+    # made-up amounts: one customer holds nearly all rows, all of them on one day
+    rnd = random.Random(9)
+    day = datetime(2025, 3, 1)
+    rows = [(i, "big" if i % 40 else "small", day.date(), day + timedelta(minutes=rnd.randrange(1440)), rnd.choice([None, round(rnd.uniform(-9, 99), 2)]))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "purchase_id bigint, customer_id string, purchase_date date, ts timestamp_ntz, sale_amount double")
+    parts = sequence.in_parts(df, "customer_id", ORDER, 8)
+    spread = {r["customer_id"]: r["n"] for r in parts.groupBy("customer_id").agg(F.count_distinct(sequence.PART).alias("n")).collect()}
+    assert spread["big"] >= 7
+    assert parts.groupBy(sequence.PART).count().agg(F.max("count")).first()[0] < 500
+    upto = _w().rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("*", F.sum("sale_amount").over(upto).alias("t"), F.last("sale_amount", True).over(upto).alias("f"), F.lag("purchase_date").over(_w()).alias("p"),
+                     F.sum("sale_amount").over(_w().rowsBetween(-6, 0)).alias("r"))
+    got = df
+    got = sequence.running_total(got, "customer_id", ORDER, "sale_amount", "t", 8)
+    got = sequence.fill_forward_backward(got, "customer_id", ORDER, "sale_amount", "f", "b", 8).drop("b")
+    got = sequence.previous_value(got, "customer_id", ORDER, "p", 8)
+    got = sequence.rolling_rows(got, "customer_id", ORDER, 6, {"r": F.sum("sale_amount")}, 64, 8)
+    for a, b in zip(sorted(got.collect()), sorted(want.collect())):
+        assert a[:5] == b[:5] and a["f"] == b["f"] and a["p"] == b["p"]
+        assert [a["t"], a["r"]] == [None if x is None else pytest.approx(x, abs=1e-6) for x in (b["t"], b["r"])]
+
+    frame = Window.partitionBy("customer_id").orderBy(F.col("ts").cast("timestamp").cast("long")).rangeBetween(-86400, 0)
+    want = df.fillna(0.0).select("purchase_id", F.sum("sale_amount").over(frame).alias("s"), F.count("*").over(frame).alias("n"))
+    got = sequence.trailing_time_sums(df, "customer_id", "ts", "sale_amount", [1], 8).select("purchase_id", "sum_1d", "cnt_1d")
+    for a, b in zip(sorted(got.collect()), sorted(want.collect())):
+        assert tuple(a) == (b[0], pytest.approx(b[1], abs=1e-6), b[2])
+
+
+def test_time_frames_stay_exact_beside_huge_values(spark):
+    day = datetime(2025, 3, 1)
+    df = spark.createDataFrame([("a", day, 1e18), ("a", day + timedelta(days=9), 0.1), ("a", day + timedelta(days=10), 0.2)],
+                               "customer_id string, ts timestamp_ntz, x double")
+    assert [r["sum_7d"] for r in sequence.trailing_time_sums(df, "customer_id", "ts", "x", [7]).orderBy("ts").collect()] == [1e18, 0.1, 0.3]
+
+
 def test_global_positions_and_dense_codes(spark):
     values = [f"k{random.Random(i).randint(0, 300):03d}" for i in range(500)]
     df = spark.createDataFrame([(v,) for v in values], "k string")
