@@ -30,6 +30,13 @@ def unpivot_features(wide: DataFrame, names: list[str], as_of: str | datetime, c
                        ntz(as_of).alias("feature_ts"), F.lit(source).alias("source"))
 
 
+def log_rows(long: DataFrame, created_at: datetime, source: str, keep: list[str] | None = None) -> DataFrame:
+    """Log rows from ``entity_id, feature_name, feature_value, feature_ts``, and the columns to ``keep``."""
+    suffix = F.when(F.col("feature_name") == "avg_tx_amount_30d", feature_id_suffix("avg_tx_amount_30d")).otherwise(F.concat(F.lit("_"), "feature_name"))
+    return long.select(F.concat("entity_id", suffix).alias("feature_id"), "entity_id", "feature_name", "feature_value",
+                       F.lit(created_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"), "feature_ts", F.lit(source).alias("source"), *keep or [])
+
+
 def recently_written(log: DataFrame, names: list[str], as_of: str | datetime,
                      within: timedelta = timedelta(hours=1)) -> DataFrame:
     """(entity_id, feature_name) pairs with a version in ``[as_of - within, as_of]``."""

@@ -81,12 +81,14 @@ def latest_wide(log: DataFrame, names: list[str], entity_ids=None,
     output = list(names) if output is None else list(output)
     rows = versioned(up_to(restrict_entities(log.where(F.col("entity_id").isNotNull()), entity_ids), as_of))
     rows = rows.where(F.col("feature_name").isin(names))
+    if not names:
+        return rows.select("entity_id")
     slots = [f"_f{i}" for i in range(len(names))]
     picks = [F.max(F.when(F.col("feature_name") == F.lit(n), _version(*LOG_ORDER))).alias(s)
              for n, s in zip(names, slots)]
     wide = rows.groupBy("entity_id").agg(*picks)
     wide = wide.select("entity_id", *[F.col(s).getField("feature_value").cast("double").alias(s) for s in slots])
-    if not keep_empty and names:
+    if not keep_empty:
         wide = wide.where(reduce(lambda a, b: a | b, [F.col(s).isNotNull() for s in slots]))
     slot_of = dict(zip(names, slots))
     return wide.select("entity_id", *[F.col(slot_of[n]).alias(n) for n in output])

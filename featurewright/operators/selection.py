@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +65,32 @@ def correlation(df: DataFrame, features: list[str], target: str) -> DataFrame:
             .select("feature", "n_pairs",
                     F.when((F.col("n_pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
                            F.col("_cov") / (F.col("_sx") * F.col("_sy"))).alias("correlation")))
+
+
+def lasso(df: DataFrame, features: list[str], target: str, penalty: float = 0.1) -> dict[str, float]:
+    """Coefficients of an L1-regularised linear model on standardised columns.
+
+    They minimise ``sum((y - x b)^2) / 2n + penalty * sum(|b|)``, where y and
+    each feature have mean 0 and population deviation 1; a constant one is 0.
+    Rows need all values.  One aggregation yields every covariance; the
+    descent then works on this small matrix alone.
+    """
+    names = [*features, target]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    cells = df.agg(*[F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")) for a, b in pairs]).first()
+    cov = np.zeros((len(names), len(names)))
+    for (a, b), value in zip(pairs, cells):
+        cov[names.index(a), names.index(b)] = cov[names.index(b), names.index(a)] = value or 0.0
+    deviation = np.sqrt(np.diag(cov))
+    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    corr = cov * np.outer(scale, scale)
+    gram, with_target = corr[:-1, :-1], corr[:-1, -1]
+    b = np.zeros(len(features))
+    for _ in range(100_000):
+        before = b.copy()
+        for j in np.flatnonzero(scale[:-1]):
+            rest = with_target[j] - gram[j] @ b + gram[j, j] * b[j]
+            b[j] = np.sign(rest) * max(abs(rest) - penalty, 0.0) / gram[j, j]
+        if np.abs(b - before).max(initial=0.0) < 1e-13:
+            break
+    return dict(zip(features, b.tolist()))

@@ -172,11 +172,13 @@ FROM customer_feature_snapshots
 
 
 def impute_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing days-since-last-purchase from a least-squares fit on count and spend."""
+    """Fill missing days-since-last-purchase from a least-squares fit on count and spend; without complete rows, they stay missing."""
     from featurewright.operators.models import fit_least_squares
     rows = _numeric_snapshots(spark, data_dir)
     target, predictors = "days_since_last_purchase", ["total_purchases", "total_spent"]
     complete = rows.where(F.col(target).isNotNull() & F.col(predictors[0]).isNotNull() & F.col(predictors[1]).isNotNull())
+    if complete.isEmpty():
+        return rows.select(*KEYS, F.col(target).alias("days_filled"))
     intercept, coefs = fit_least_squares(complete, predictors, target)
     pred = F.lit(intercept)
     for c, b in zip(predictors, coefs):

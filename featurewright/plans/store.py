@@ -320,15 +320,12 @@ def store_audit(store: FeatureStore) -> DataFrame:
     for name, kind in [(RAW, "table"), (CLEANED, "table"), ("customer_agg_30d", "view"), (LOG, "table"),
                        ("latest_features", "view")]:
         if kind == "view":
-            exists = spark.catalog.tableExists(name) and any(
-                S.local_path(store.location) in file for file in spark.table(name).inputFiles())
+            files = spark.table(name).inputFiles() if spark.catalog.tableExists(name) else None
+            exists = files is not None and (not files or any(S.local_path(store.location) in file for file in files))
             count = spark.table(name).count() if exists else None
-        elif name == LOG:
-            exists = store.exists(LOG)
-            count = store.log().count() if exists else None
         else:
             exists = store.exists(name)
-            count = store.read(name).count() if exists else None
+            count = {RAW: store.raw, CLEANED: store.cleaned, LOG: store.log}[name]().count() if exists else None
         rows.append((name, kind, exists, count))
     return spark.createDataFrame(rows, "name string, kind string, exists boolean, row_count bigint")
 

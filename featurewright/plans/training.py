@@ -99,7 +99,7 @@ def batch_predict(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Score every entity's latest features with the regression forest (0.0 for gaps, as at serving)."""
     store = _store(spark, store_dir)
     path = store.path("models/regressor")
-    if S.path_exists(spark, f"{path}/params"):
+    if S.path_exists(spark, f"{path}/params/_SUCCESS"):
         bundle = models.ModelBundle.load(spark, path)
     else:
         bundle, _ = train_regression(spark, data_dir)
@@ -185,6 +185,13 @@ def select_by_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.correlation(feature_matrix(spark, data_dir), PREDICTORS, TARGET)
 
 
+def select_by_lasso(spark: SparkSession, data_dir: str, penalty: float = 0.1) -> DataFrame:
+    """The predictors that an L1-regularised linear model of the target keeps, with their coefficients."""
+    rows = _materialised(feature_matrix(spark, data_dir).where(F.col(TARGET).isNotNull()))
+    filled = models.fill_constants(rows, exact_column_medians(rows, PREDICTORS))
+    coefficients = selection.lasso(filled, PREDICTORS, TARGET, penalty)
+    return spark.createDataFrame([(c, b, int(b != 0)) for c, b in coefficients.items()], "feature string, coefficient double, selected int")
+
 
 def select_by_model(spark: SparkSession, data_dir: str, keep: int = 3, num_trees: int = 100,
                     max_depth: int = 10, seed: int = 42) -> DataFrame:

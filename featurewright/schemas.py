@@ -14,6 +14,14 @@ RAW_TRANSACTIONS = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+CLEANED_TRANSACTIONS = T.StructType(RAW_TRANSACTIONS.fields + [
+    T.StructField("promo_code", T.StringType()),
+    T.StructField("tx_date", T.DateType()),
+    T.StructField("day_of_week", T.IntegerType()),
+    T.StructField("amount_filled", T.DoubleType()),
+    T.StructField("high_value_flag", T.IntegerType()),
+])
+
 CUSTOMER_PROFILES = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("customer_segment", T.StringType()),
@@ -61,6 +69,9 @@ WIDE_SNAPSHOTS = T.StructType([
     T.StructField("feature_version", T.IntegerType()),
 ])
 
+#: Snapshots as the store writes them: totals are wide enough for any sum.
+STORED_SNAPSHOTS = T.StructType([T.StructField(f.name, T.DecimalType(18, 2)) if f.name == "total_spent" else f for f in WIDE_SNAPSHOTS.fields])
+
 TRAINING_SPINE = T.StructType([
     T.StructField("example_id", T.LongType()),
     T.StructField("customer_id", T.StringType()),

@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Bounds what Python workers get at once where rows are large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 #: JSON may repeat a key; the last value counts.
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -86,5 +88,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 __all__ = ["build_session", "checkpoint_root", "ensure_checkpoint_dir", "new_run_dir",
-           "write_time", "path_exists", "local_path"]
+           "write_time", "path_exists", "names_in", "local_path"]

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from featurewright import session as S
 from featurewright.operators import monitoring
-from featurewright.schemas import FEATURE_LOG, FEATURE_NAMES, RAW_TRANSACTIONS, WIDE_SNAPSHOTS
+from featurewright.schemas import CLEANED_TRANSACTIONS, FEATURE_LOG, FEATURE_NAMES, RAW_TRANSACTIONS, STORED_SNAPSHOTS
 
 RAW = "customer_transactions"
 QUARANTINE = "quarantine"
@@ -36,7 +36,7 @@ AUDIT = "audit"
 
 LOG_COLUMNS = [f.name for f in FEATURE_LOG.fields]
 RAW_COLUMNS = [f.name for f in RAW_TRANSACTIONS.fields]
-WIDE_COLUMNS = [f.name for f in WIDE_SNAPSHOTS.fields]
+WIDE_COLUMNS = [f.name for f in STORED_SNAPSHOTS.fields]
 
 
 class StoreExistsError(RuntimeError):
@@ -64,8 +64,14 @@ class FeatureStore:
     def exists(self, name: str) -> bool:
         return S.path_exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+        """A table of the store; with a ``schema``, one that was never written or holds no rows is empty."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        empty = self.spark.createDataFrame([], schema)
+        if not self.exists(name):
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(self.path(name)).select(empty.columns)
 
     # ---- raw transactions -------------------------------------------------
     def _batch(self, table: str, batch_id: str | int) -> str:
@@ -88,10 +94,7 @@ class FeatureStore:
 
     def raw(self, table: str = RAW, without_batch: str | None = None) -> DataFrame:
         """Raw rows of all batches, or all but one; none if nothing was written yet."""
-        if not self.exists(table):
-            return self.spark.createDataFrame([], RAW_TRANSACTIONS)
-        schema = T.StructType(RAW_TRANSACTIONS.fields + [T.StructField("batch_id", T.StringType())])
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        rows = self.read(table, T.StructType(RAW_TRANSACTIONS.fields + [T.StructField("batch_id", T.StringType())]))
         if without_batch is not None:
             rows = rows.where(F.col("batch_id") != F.lit(without_batch))
         return rows.select(RAW_COLUMNS)
@@ -108,7 +111,7 @@ class FeatureStore:
          .partitionBy("batch_id").parquet(self.path(CLEANED)))
 
     def cleaned(self) -> DataFrame:
-        return self.read(CLEANED).drop("batch_id")
+        return self.read(CLEANED, CLEANED_TRANSACTIONS)
 
     # ---- feature log ------------------------------------------------------
     def create_log(self, overwrite: bool = False) -> None:
@@ -136,10 +139,7 @@ class FeatureStore:
 
         With ``since``, feature dates before its day are not read.
         """
-        if not self.exists(LOG):
-            return self.spark.createDataFrame([], FEATURE_LOG)
-        schema = T.StructType(FEATURE_LOG.fields + [T.StructField("feature_date", T.DateType())])
-        rows = self.spark.read.schema(schema).parquet(self.path(LOG))
+        rows = self.read(LOG, T.StructType(FEATURE_LOG.fields + [T.StructField("feature_date", T.DateType())]))
         if since is not None:
             rows = rows.where(F.col("feature_date") >= F.lit(since.date()))
         return rows.select(LOG_COLUMNS)
@@ -158,4 +158,4 @@ class FeatureStore:
          .partitionBy("snapshot").parquet(self.path(WIDE)))
 
     def wide(self) -> DataFrame:
-        return self.read(WIDE).select(WIDE_COLUMNS)
+        return self.read(WIDE, STORED_SNAPSHOTS)

@@ -38,7 +38,8 @@ def _canon(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 4)) if isinstance(v, float) else (2, str(v)) for v in row)
+    """Floats come last, as two equal ones may differ in how they round."""
+    return tuple((0, "") if v is None else (2, str(v)) for v in row if not isinstance(v, float)), tuple(round(v, 4) for v in row if isinstance(v, float))
 
 
 def _close(a, b):
