@@ -8,11 +8,11 @@
    with the same size and prefix under that order form one group, and only
    groups that share a prefix gram and fit in size become candidates.
 4. Members are verified on their whole sets.  First each set meets a pivot for
-   each prefix gram, in a few turns, which joins large families in linear work;
-   then all candidates that still lie in different components are verified.
-5. Similar sets now share a component.  To count every set's links, components
-   are cut into blocks, and each two blocks compare all their sets at once.  A
-   set is stored there as its difference from one set of the component.
+   each prefix gram, in a few turns, which joins large families in linear work.
+   Where two components still share a gram, the members of the smaller one are
+   guests of the larger.  Hosts and guests are cut into blocks, and two blocks
+   compare all their sets at once; they report one link for each guest, as more
+   would join nothing else.
 """
 
 from __future__ import annotations
@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 from featurewright.llm.components import components
 from featurewright.llm.tables import RunFolder, pieces, read
 from featurewright.llm.words import Words, gram_hashes
+from featurewright.operators.joins import join_lookup
 
 #: Grams per further gram that the first filter asks for.
 SLACK = 16
 #: Turns of joining sets through pivots; each leaves less to the last step, which finds every link that is left.
 PIVOT_TURNS = 4
-#: Sets in a block; large components have larger blocks instead of more than MOST_BLOCKS, unless those held too many grams.
-BLOCK_SETS, MOST_BLOCKS, BLOCK_GRAMS = 256, 64, 1 << 21
+#: Sets and grams in a block.
+BLOCK_SETS, BLOCK_GRAMS = 256, 1 << 18
 
 
 def gram_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
@@ -104,57 +105,47 @@ def _membership(owner: np.ndarray, grams: np.ndarray, wanted: np.ndarray, size:
     return out
 
 
-def linked(one: pa.StructArray, two: pa.StructArray | None, percent: int) -> np.ndarray:
-    """Which sets of two blocks, or of one block if ``two`` is null, are similar: a row for each set of the first."""
+def similar_guests(hosts: pa.StructArray, guests: pa.StructArray, percent: int) -> list[tuple[int, int]]:
+    """The ids of each guest that is similar to a host, and of the first such host."""
     sides = []
-    for block in (one, one if two is None else two):
-        lengths = block.field("differs").value_lengths().to_numpy()
-        sides.append((np.repeat(np.arange(len(block)), lengths), block.field("differs").flatten().to_numpy(), lengths, block.field("n").to_numpy()))
-    (a_owner, a_grams, a_length, a_n), (b_owner, b_grams, b_length, b_n) = sides
-    if two is None:
-        values, counts = np.unique(a_grams, return_counts=True)
-        common = values[counts > 1]
-    else:
-        common = np.intersect1d(a_grams, b_grams)
-    both = np.zeros((len(a_n), len(b_n)))
+    for block in (hosts, guests):
+        sizes = block.field("grams").value_lengths().to_numpy()
+        sides.append((np.repeat(np.arange(len(block)), sizes), block.field("grams").flatten().to_numpy(), sizes))
+    (a_owner, a_grams, a_size), (b_owner, b_grams, b_size) = sides
+    common = np.intersect1d(a_grams, b_grams)
+    shared = np.zeros((len(hosts), len(guests)))
     for at in range(0, len(common), 4096):
         wanted = common[at:at + 4096]
-        both += _membership(a_owner, a_grams, wanted, len(a_n)) @ _membership(b_owner, b_grams, wanted, len(b_n)).T
-    # Grams in which two sets differ from a third, less those in which both do, are those in which they differ.
-    apart = np.add.outer(a_length, b_length) - 2 * both
-    total = np.add.outer(a_n, b_n)
-    similar = 100 * (total - apart) >= percent * (total + apart)
-    if two is None:
-        np.fill_diagonal(similar, False)
-    return similar
+        shared += _membership(a_owner, a_grams, wanted, len(hosts)) @ _membership(b_owner, b_grams, wanted, len(guests)).T
+    similar = 100 * shared >= percent * (np.add.outer(a_size, b_size) - shared)
+    found = np.flatnonzero(similar.any(0))
+    return list(zip(guests.field("id").to_numpy()[found].tolist(), hosts.field("id").to_numpy()[similar.argmax(0)[found]].tolist()))
 
 
 def _block_links(percent: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sides in batch.column("sides"):
-                blocks = [side.values for side in sides]
-                similar = linked(blocks[0], blocks[1] if len(blocks) > 1 else None, percent)
-                for block, axis in zip(blocks, (1, 0)):
-                    yield pa.RecordBatch.from_arrays([block.field("id"), pa.array(similar.sum(axis), pa.int64())], ["id", "n_links"])
-
-    return count
-
-
-def _link_counts(sets: DataFrame, labels: DataFrame, run: RunFolder, percent: int) -> DataFrame:
-    """Links of each set in components of three or more: ``id, n_links``."""
-    placed = labels.join(sets, "id")
-    blocks = F.greatest(F.least(F.ceil(F.count("*") / BLOCK_SETS), F.lit(MOST_BLOCKS)), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int")
-    sizes = placed.groupBy("component").agg(F.count("*").alias("members"), blocks.alias("blocks")).where("members > 2")
-    first = sizes.join(sets.select(F.col("id").alias("component"), F.col("grams").alias("first")), "component")
-    differs = F.concat(F.array_except("grams", "first"), F.array_except("first", "grams"))
-    dealt = (placed.join(first, "component")
-             .select("component", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.struct("id", "n", differs.alias("differs")).alias("set"))
-             .groupBy("component", "blocks", "block").agg(F.collect_list("set").alias("sets")))
-    met = (run.keep(dealt, "blocks").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-           .agg(F.collect_list("sets").alias("sides")).where("low = high OR size(sides) = 2"))  # a block may be empty
-    return met.select("sides").mapInArrow(_block_links(percent), "id long, n_links long").groupBy("id").agg(F.sum("n_links").alias("n_links"))
+            found = [pair for hosts, guests in zip(batch.column("hosts"), batch.column("guests")) for pair in similar_guests(hosts.values, guests.values, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)] or [pa.array([], pa.int64())] * 2, ["a", "b"])
+
+    return find
+
+
+def _links_between(meeting: DataFrame, owned: DataFrame, sets: DataFrame, run: RunFolder, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the components of each pair ``component, other``, if they have any; ``owned`` has every set's component."""
+    sizes = owned.groupBy("component").agg(F.count("*").alias("size"))
+    first_hosts = F.col("size") >= F.col("other_size")
+    pairs = run.keep(meeting.select("component", "other").distinct().join(sizes, "component").join(sizes.toDF("other", "other_size"), "other")
+                     .select(F.when(first_hosts, F.col("component")).otherwise(F.col("other")).alias("host"),
+                             F.when(first_hosts, F.col("other")).otherwise(F.col("component")).alias("component")), "meeting")
+    guests = pairs.join(owned, "component").select("host", F.lit(1).alias("side"), "id", "n")
+    hosts = pairs.select(F.col("host").alias("component")).distinct().join(owned, "component").select(F.col("component").alias("host"), F.lit(0).alias("side"), "id", "n")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int").alias("blocks")
+    facing = run.keep(guests.union(hosts), "facing")
+    dealt = run.keep(facing.join(facing.groupBy("host", "side").agg(blocks), ["host", "side"]).join(sets.select("id", "grams"), "id")
+                     .groupBy("host", "side", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(F.collect_list(F.struct("id", "grams")).alias("sets")), "blocks")
+    one, two = (dealt.where(F.col("side") == side).select("host", F.col("sets").alias(name)) for side, name in enumerate(("hosts", "guests")))
+    return one.join(two, "host").select("hosts", "guests").mapInArrow(_block_links(percent), "a long, b long")
 
 
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -162,9 +153,8 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     one row per document: ``doc_id, n_shingles, component_id`` (the smallest
-    ``doc_id`` that links reach)``, n_links`` (how many other sets are similar
-    to its own; documents with equal sets count as one).  Null texts and texts without
-    words have no grams and link with nothing.  Rows without a ``doc_id`` take
+    ``doc_id`` that links reach) and ``set_id`` (the smallest one with the same
+    set).  Null texts and texts without words have no grams and link with nothing.  Rows without a ``doc_id`` take
     no part; repeated rows are copies like any others.
     """
     run = RunFolder(docs.sparkSession, "jaccard-join")
@@ -181,7 +171,8 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     likely = run.keep(known.where("n > 0").select("doc_id", "n", "alive").join(elsewhere, "doc_id", "left")
                       .where(F.col("alive") + F.coalesce("more", F.lit(0)) >= least)
                       .join(copies.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id"), "likely")
-    sets = run.keep(rows.join(likely, "doc_id").mapInArrow(_sets(size), "id long, grams array<long>").withColumn("n", F.size("grams")), "sets")
+    sets = run.keep(join_lookup(rows, likely.distinct().withColumn("likely", F.lit(True)), "doc_id").where("likely").select("doc_id", "text")
+                    .mapInArrow(_sets(size), "id long, grams array<long>").withColumn("n", F.size("grams")), "sets")
 
     # Step 3: prefixes, rarest grams first; grams of one set alone come first of all and match nothing.
     members = sets.select("id", "n", F.explode("grams").alias("gram"))
@@ -192,7 +183,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     prefixes = by_rarity.where(length > 0).select("id", "n", "common", F.slice("grams", F.lit(1), length.cast("int"))["gram"].alias("prefix"))
     grouped = prefixes.groupBy("n", "prefix").agg(F.min("id").alias("group"))
     prefixes = run.keep(prefixes.join(grouped, ["n", "prefix"]).select("id", "n", "common", "group", "prefix"), "prefixes")
-    groups = run.keep(_by_gram(prefixes.where("id = group"), ["group", "n", "common"], percent), "groups")
+    groups = prefixes.where("id = group").select("group", "n", "common", "prefix")
     in_group = prefixes.select("group", "id")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -213,44 +204,37 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
             return frame.withColumn("component", F.col(node))
         return frame.join(labels.withColumnRenamed("id", node), node, "left").withColumn("component", F.coalesce("component", node))
 
-    labels = tried = links = None
+    labels = links = None
     for turn in range(PIVOT_TURNS):
-        placed = labelled(groups, "group", labels)
+        placed = _by_gram(labelled(groups, "group", labels), ["group", "n", "common", "component"], percent)
         drawn = F.xxhash64("group", F.lit(turn)) if turn else F.col("common")
         pivots = (placed.groupBy("gram").agg(F.max(F.struct(drawn.alias("drawn"), "group", "n", "left", "component")).alias("pivot"),
                                              F.min("component").alias("least"), F.max("component").alias("most")).where("least < most"))
-        pairs = (placed.join(pivots, "gram").where("component != pivot.component")
-                 .where(_may_match(F.col("n"), F.col("left"), F.col("pivot.n"), F.col("pivot.left"), percent))
-                 .select(*ordered(F.col("group"), F.col("pivot.group"))))
+        fits = (F.col("component") != F.col("pivot.component")) & _may_match(F.col("n"), F.col("left"), F.col("pivot.n"), F.col("pivot.left"), percent)
+        met = run.keep(placed.join(pivots, "gram").select("group", F.when(fits, F.col("pivot.group")).alias("partner")).distinct(), f"met_{turn}")
+        pairs = met.where("partner IS NOT NULL").select(*ordered(F.col("group"), F.col("partner")))
         if turn == 0:
             pairs = pairs.union(in_group.where("id != group").select(*ordered(F.col("group"), F.col("id"))))
         pairs = run.keep(pairs.distinct(), f"pivot_pairs_{turn}")
         found = verified(pairs, f"pivot_links_{turn}")
-        tried, links = (pairs, found) if turn == 0 else (tried.union(pairs), links.union(found))
+        links = found if turn == 0 else links.union(found)
         if found.isEmpty():
             break
         labels = components(links, run, f"pivot_{turn}")
+        groups = groups.join(met.select("group").distinct(), "group", "left_semi")  # the others have met all that share their grams
 
     # Second half: what shares a gram but no component yet.
-    placed = run.keep(_by_gram(labelled(prefixes, "id", labels), ["id", "n", "component"], percent), "placed")
+    owned = run.keep(labelled(prefixes.select("id", "n", "prefix"), "id", labels), "owned")
+    placed = _by_gram(owned, ["n", "component"], percent)
     # Components meet at a gram only if their best members there could match.
     apart = placed.groupBy("gram", "component").agg(F.max("left").alias("left"), F.min("n").alias("n"))
     meeting = (apart.join(apart.toDF("gram", "other", "other_left", "other_n"), "gram").where("component < other")
-               .where(_may_match(F.col("n"), F.col("left"), F.col("other_n"), F.col("other_left"), percent)).select("gram", "component", "other"))
-    one = placed.select("gram", "component", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("left").alias("a_left"))
-    two = placed.select("gram", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("left").alias("b_left"))
-    rest = (meeting.join(one, ["gram", "component"]).join(two, ["gram", "other"])
-            .where(_may_match(F.col("a_n"), F.col("a_left"), F.col("b_n"), F.col("b_left"), percent))
-            .select(*ordered(F.col("a"), F.col("b"))).distinct().join(tried, ["a", "b"], "left_anti"))
-    links = run.keep(links.union(verified(rest, "other_links")).distinct(), "links")
-    labels = components(links, run, "all")
-
-    # In a component of two, each has one link.
-    degree = labels.join(_link_counts(sets, labels, run, percent), "id", "left").select("id", "component", F.coalesce("n_links", F.lit(1)).alias("n_links"))
-    of_set = copies.join(degree, F.col("set_id") == F.col("id"), "left").select("key", "set_id", "component", "n_links")
+               .where(_may_match(F.col("n"), F.col("left"), F.col("other_n"), F.col("other_left"), percent)))
+    links = run.keep(links.union(_links_between(meeting, owned.select("id", "n", "component"), sets, run, percent)), "links")
+    of_set = copies.join(components(links, run, "all"), F.col("set_id") == F.col("id"), "left").select("key", "set_id", "component")
     return (known.select("doc_id", "n", "key").join(of_set, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_id", "doc_id").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+                    F.coalesce("set_id", "doc_id").alias("set_id")))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from featurewright.llm import jaccard_join
@@ -17,7 +18,6 @@ def grams(text, size):
 def expected(rows, size=5, percent=80):
     sets = {doc_id: grams(text, size) for doc_id, text in rows}
     least = {doc_id: doc_id for doc_id in sets}
-    near = {doc_id: set() for doc_id in sets}
 
     def root(x):
         while least[x] != x:
@@ -30,10 +30,10 @@ def expected(rows, size=5, percent=80):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 least[y] = x
-                if sets[a] != sets[b]:
-                    near[a].add(sets[b])
-                    near[b].add(sets[a])
-    return sorted((doc_id, len(sets[doc_id]), root(doc_id), len(near[doc_id])) for doc_id, _ in rows)
+    same = {}
+    for doc_id in ids:
+        same.setdefault(sets[doc_id] or doc_id, doc_id)
+    return sorted((doc_id, len(sets[doc_id]), root(doc_id), same[sets[doc_id] or doc_id]) for doc_id, _ in rows)
 
 
 def edited(rnd, text, changes):
@@ -45,7 +45,7 @@ def edited(rnd, text, changes):
 
 
 @pytest.mark.parametrize("block_sets", [256, 3])
-def test_components_and_links_equal_brute_force(spark, monkeypatch, block_sets):
+def test_components_equal_brute_force(spark, monkeypatch, block_sets):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
     rnd = random.Random(11)
     texts = odd_texts()
@@ -63,7 +63,7 @@ def test_components_and_links_equal_brute_force(spark, monkeypatch, block_sets):
     rows = list(enumerate(texts))
     rows += rows[:3]  # repeated rows
     found = jaccard_join.similar_components(documents(spark, rows).repartition(7))
-    assert sorted((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found.collect()) == expected(rows)
+    assert sorted((row.doc_id, row.n_shingles, row.component_id, row.set_id) for row in found.collect()) == expected(rows)
 
 
 def test_similarity_of_exactly_the_limit_links(spark):
@@ -72,7 +72,14 @@ def test_similarity_of_exactly_the_limit_links(spark):
     # 8 shingles and 6: 6 of 8 is too few; 10 of 8 and 9: 8 of 9 is enough.
     rows.append((5, " ".join(words)))
     found = jaccard_join.similar_components(documents(spark, rows))
-    assert sorted((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found.collect()) == expected(rows)
+    assert sorted((row.doc_id, row.n_shingles, row.component_id, row.set_id) for row in found.collect()) == expected(rows)
+
+
+def test_blocks_report_one_host_for_each_similar_guest():
+    kind = pa.struct([("id", pa.int64()), ("grams", pa.list_(pa.int64()))])
+    hosts, guests = (pa.array([{"id": i, "grams": list(grams)} for i, grams in block.items()], kind) for block in (
+        {1: range(10), 2: range(9), 3: range(50, 60)}, {4: range(1, 10), 5: range(5, 15), 6: range(50, 61), 7: range(100, 110)}))
+    assert jaccard_join.similar_guests(hosts, guests, 80) == [(4, 1), (6, 3)]
 
 
 def test_no_rows(spark):
