@@ -80,7 +80,7 @@ def _summarise(window: int):
 
 
 def _windows(window: int):
-    """The windows of stretches that differ from others with their anchor."""
+    """The windows of stretches that differ from others with their anchor, of which half the bits do beside the window's own hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -93,7 +93,7 @@ def _windows(window: int):
             text = words.text_of()[at]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)), batch.column("text_hash").take(pa.array(text)), pa.array((at - words.first[text]).astype(np.int32)),
-                 pa.array(np.repeat(found.anchor[chosen], sizes).view(np.int64)), pa.array(grams[at].view(np.int64))],
+                 pa.array(np.repeat(found.anchor[chosen], sizes).astype(np.uint32).view(np.int32)), pa.array(grams[at].view(np.int64))],
                 ["doc_id", "text_hash", "at", "anchor", "content"])
 
     return run
@@ -170,7 +170,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     held = run.keep(rows.join(by_doc, row), "held")
 
     windows = run.keep(held.where(F.size("mixed") > 0).select(*row, "text", "mixed").mapInArrow(
-        _windows(window), "doc_id long, text_hash long, at int, anchor long, content long"), "windows")
+        _windows(window), "doc_id long, text_hash long, at int, anchor int, content long"), "windows")
     recurring = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content")
     single = windows.join(recurring, ["anchor", "content"]).groupBy(row).agg(F.collect_list("at").alias("windows"))
     cut = (held.select(*row, "text", "whole").join(single, row, "left").where((F.size("whole") > 0) | F.col("windows").isNotNull())
