@@ -1,4 +1,4 @@
-"""Checks and repairs of stored feature history."""
+"""Full refreshes, checks and repairs of stored feature history."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewright import session as S
-from featurewright.functions.values import nan_to_null, ntz
+from featurewright.functions import json_fields
+from featurewright.functions.values import fill_zero, nan_to_null, ntz, threshold_flag, to_datetime
 from featurewright.operators import cleaning, featurelog, latest, sequence
-from featurewright.schemas import AGG_30D_FEATURES
+from featurewright.schemas import AGG_30D_FEATURES, FEATURE_NAMES
 from featurewright.sources import tables
 from featurewright.sources.store import FeatureStore
 
@@ -105,3 +106,32 @@ SELECT entity_id || CASE feature_name WHEN 'avg_tx_amount_30d' THEN '_avg_tx_30d
        old.feature_value, (SELECT max(feature_ts) + INTERVAL 1 SECOND FROM feature_log) AS feature_ts, 'rollback' AS source
 FROM now LEFT JOIN old USING (entity_id, feature_name) WHERE now.feature_value IS DISTINCT FROM old.feature_value
 """
+
+
+def full_feature_set(raw: DataFrame, as_of: str | datetime) -> DataFrame:
+    """All eight stored features of every customer at one moment: ``entity_id, feature_name, feature_value``.
+
+    One aggregation covers the 30-day and 365-day windows; payloads are parsed
+    only inside the shorter one.  A feature without rows to compute it from
+    is left out.
+    """
+    recent, year = (F.col("transaction_ts") >= ntz(to_datetime(as_of) - timedelta(days=days)) for days in (30, 365))
+    amount, items = fill_zero("amount"), json_fields.items_field("metadata")
+    quantity = F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + F.coalesce(item["qty"], F.lit(0)))
+    has_promo = F.coalesce(json_fields.string_field("metadata", "promo") != "", F.lit(False)).cast("double")
+    rows = raw.where(F.col("customer_id").isNotNull() & (F.col("transaction_ts") <= ntz(as_of)))
+    wide = rows.groupBy("customer_id").agg(
+        F.avg(F.when(recent, amount)).alias("avg_tx_amount_30d"), F.nullif(F.count_if(recent), F.lit(0)).alias("tx_count_30d"),
+        F.sum(F.when(recent, threshold_flag("amount"))).alias("high_value_tx_count_30d"), F.sum(F.when(recent, amount)).alias("sum_tx_amount_30d"),
+        F.datediff(ntz(as_of), F.max("transaction_ts")).alias("days_since_last_purchase"), F.avg(F.when(recent, has_promo)).alias("promo_share_30d"),
+        F.avg(F.when(recent, quantity)).alias("avg_basket_qty_30d"), F.sum(F.when(year, amount)).alias("total_spent_365d"))
+    return (wide.select(F.col("customer_id").alias("entity_id"), *[F.col(name).cast("double").alias(name) for name in FEATURE_NAMES])
+            .unpivot("entity_id", FEATURE_NAMES, "feature_name", "feature_value").where(F.col("feature_value").isNotNull()))
+
+
+def refresh_full_feature_set(spark: SparkSession, data_dir: str, as_of: str = "2025-10-01 00:00:00", store_dir: str | None = None) -> DataFrame:
+    """Compute all eight features from raw transactions and append them to the log; returns the appended rows."""
+    store, created_at = FeatureStore(spark, store_dir) if store_dir else FeatureStore.fresh(spark), S.write_time()
+    long = full_feature_set(tables.transactions(spark, data_dir), as_of).withColumn("feature_ts", ntz(as_of))
+    store.append_log(featurelog.log_rows(long, created_at, "sql_agg_30d"))
+    return store.own_log(since=to_datetime(as_of)).where(F.col("created_at") == ntz(created_at))

@@ -8,8 +8,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurewright.functions.values import date_lit, ntz
+from featurewright.functions.values import date_lit, nan_to_null, ntz
 from featurewright.operators import latest, transforms
+from featurewright.schemas import PRODUCT_CATEGORIES
 from featurewright.sources import tables
 from featurewright.sources.store import FeatureStore
 
@@ -203,3 +204,31 @@ FROM customer_feature_snapshots, m, b
 """
 
 
+
+
+def customer_training_table(spark: SparkSession, data_dir: str, at: str = "2025-10-01", store_dir: str | None = None) -> DataFrame:
+    """Demographics, purchase behaviour and category flags of every customer with a purchase by ``at``, written as a table."""
+    day, amount, age = date_lit(at), nan_to_null("sale_amount"), F.col("age")
+    recent = F.col("purchase_date") >= F.date_sub(day, 30)
+    behaviour = tables.purchases(spark, data_dir).where(F.col("purchase_date") <= day).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_purchases"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_spent"), F.avg(amount).alias("avg_purchase_amount"),
+        F.datediff(day, F.max("purchase_date")).alias("days_since_last_purchase"), F.count_if(recent).alias("recent_purchases"),
+        F.coalesce(F.sum(F.when(recent, amount)), F.lit(0.0)).alias("recent_spent"),
+        *[F.max(F.when(F.col("category") == c, 1).otherwise(0)).alias(f"is_{c}_buyer") for c in PRODUCT_CATEGORIES])
+    age_group = F.when(age < 0, None).when(age <= 20, "0-20").when(age <= 40, "21-40").when(age <= 60, "41-60").when(age > 60, "61+")
+    people = tables.profiles(spark, data_dir).select("customer_id", "age", age_group.alias("age_group"), "gender", "customer_segment")
+    store = _store(spark, store_dir)
+    table = people.join(behaviour, "customer_id")
+    table.write.mode("overwrite").parquet(store.path("customer_training_table"))
+    return store.read("customer_training_table", table.schema)
+
+
+CUSTOMER_TRAINING_TABLE_SQL = f"""
+WITH p AS (SELECT * REPLACE (CASE WHEN isnan(sale_amount) THEN NULL ELSE sale_amount END AS sale_amount), purchase_date >= DATE '2025-09-01' AS recent
+           FROM purchases WHERE purchase_date <= DATE '2025-10-01')
+SELECT c.customer_id, any_value(age), any_value(CASE WHEN age < 0 THEN NULL WHEN age <= 20 THEN '0-20' WHEN age <= 40 THEN '21-40' WHEN age <= 60 THEN '41-60' WHEN age > 60 THEN '61+' END),
+       any_value(gender), any_value(customer_segment), count(*), coalesce(sum(sale_amount), 0.0), avg(sale_amount),
+       CAST(DATE '2025-10-01' - max(purchase_date) AS INTEGER), count(*) FILTER (WHERE recent), coalesce(sum(sale_amount) FILTER (WHERE recent), 0.0),
+       {", ".join(f"max(CASE WHEN category = '{c}' THEN 1 ELSE 0 END)" for c in PRODUCT_CATEGORIES)}
+FROM customer_profiles c JOIN p USING (customer_id) GROUP BY c.customer_id
+"""

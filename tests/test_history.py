@@ -1,6 +1,10 @@
 """Rollbacks of the feature log and selection by an L1-regularised model."""
 
+import json
+import math
 import os
+import re
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -30,6 +34,39 @@ def test_rollback_restores_what_was_served(spark, data_root, tmp_path, size):
     assert history.rollback(store, MOMENT).count() == 0
 
 
+def test_full_feature_set_equals_plain_python(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    at, customers = datetime(2025, 10, 1), {}
+    for row in tables.transactions(spark, data_dir).where("customer_id IS NOT NULL AND transaction_ts <= '2025-10-01'").collect():
+        customers.setdefault(row.customer_id, []).append(row)
+    want = {}
+    for customer, rows in customers.items():
+        amounts = {id(row): 0.0 if row.amount is None or math.isnan(row.amount) else row.amount for row in rows}
+        recent = [row for row in rows if row.transaction_ts >= at - timedelta(days=30)]
+        year = [amounts[id(row)] for row in rows if row.transaction_ts >= at - timedelta(days=365)]
+        promos, baskets = [], []
+        for row in recent:
+            try:
+                payload = json.loads(row.metadata or "null")
+            except ValueError:
+                payload = None
+            payload = payload if isinstance(payload, dict) else {}
+            promos.append(isinstance(payload.get("promo"), str) and payload["promo"] != "")
+            if isinstance(payload.get("items"), list):
+                found = [item.get("qty") if isinstance(item, dict) else None for item in payload["items"]]
+                baskets.append(sum(int(q) for q in found if type(q) is int or isinstance(q, str) and re.fullmatch("[0-9]+", q)))
+        spent = [amounts[id(row)] for row in recent]
+        values = {"days_since_last_purchase": (at.date() - max(row.transaction_ts for row in rows).date()).days}
+        values |= {"total_spent_365d": sum(year)} if year else {}
+        values |= {"avg_basket_qty_30d": sum(baskets) / len(baskets)} if baskets else {}
+        if recent:
+            values |= {"avg_tx_amount_30d": sum(spent) / len(spent), "sum_tx_amount_30d": sum(spent), "tx_count_30d": len(spent),
+                       "high_value_tx_count_30d": sum(x >= 100 for x in spent), "promo_share_30d": sum(promos) / len(promos)}
+        want |= {(customer, name): pytest.approx(value, abs=1e-6) for name, value in values.items()}
+    found = history.refresh_full_feature_set(spark, data_dir).collect()
+    assert {(row.entity_id, row.feature_name): row.feature_value for row in found} == want and len(found) == len(want)
+
+
 def test_lasso_meets_the_optimality_conditions(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(400, 3))
