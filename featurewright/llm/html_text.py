@@ -35,10 +35,14 @@ BAD_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcr
              "cookie", "cookies", "copyright", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar",
              "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo", "recommended", "related", "replies",
              "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: A name with one of these tells what a page has or lacks, as in "has-sidebar", not what the element is.
+STATE_WORDS = {"closed", "disabled", "enabled", "free", "has", "layout", "no", "not", "open", "with", "without"}
 GOOD_WORD, BAD_WORD, LENGTH, SHORT, LINKS = 2.0, -9.0, 0.45, -0.5, -4.0
 ADJACENT, NEAR = 0.4, 1.2
+#: Share of a page from which a form counts as its frame.
+WRAPPER = 0.6
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _RAW_END = {name: re.compile(f"</{name}\\s*>", re.I) for name in RAW}
@@ -60,10 +64,10 @@ def _weight(name: str, attributes: str, inside: float) -> float:
     if attributes and name not in ("html", "body"):
         if _HIDDEN.search(attributes):
             return -9.0
-        words = {word for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-        if words & BAD_WORDS:
+        names = [set(re.split(r"[^a-z0-9]+", name)) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()]
+        if any(words & BAD_WORDS and not words & STATE_WORDS for words in names):
             weight += BAD_WORD
-        elif words & GOOD_WORDS:
+        elif any(words & GOOD_WORDS for words in names):
             weight += GOOD_WORD
     return weight
 
@@ -98,6 +102,19 @@ def _ended(tags: list[tuple[int, int, bool, str, str]]) -> set[int]:
     return ended
 
 
+def _wrappers(tags: list[tuple[int, int, bool, str, str]], size: int) -> set[int]:
+    """Where forms start that hold most of a page: some sites put whole pages into one."""
+    opened, found = [], set()
+    for start, end, ending, name, _ in tags:
+        if name == "form" and not ending:
+            opened.append(start)
+        elif name == "form" and opened and end - opened[-1] > WRAPPER * size:
+            found.add(opened.pop())
+        elif name == "form" and opened:
+            opened.pop()
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """The rated text blocks of a page, in order; markup errors are tolerated."""
     found: list[Block] = []
@@ -124,7 +141,7 @@ def blocks(page: str) -> list[Block]:
 
     at = loose = 0  # loose: the place in the stack of a left-out element without end tag
     tags = list(_tags(page))
-    ended = _ended(tags)
+    ended, wrappers = _ended(tags), _wrappers(tags, len(page))
     for start, end, ending, name, attributes in tags:
         add(page[at:start])
         at = end
@@ -162,7 +179,7 @@ def blocks(page: str) -> list[Block]:
             rating = stack[-1][1]
             if name in LEFT_OUT and start not in ended:
                 loose = loose or len(stack)
-            stack.append((name, rating + _weight(name, attributes, rating), name == "a" or stack[-1][2], number,
+            stack.append((name, rating + _weight("div" if start in wrappers else name, attributes, rating), name == "a" or stack[-1][2], number,
                           name in LEFT_OUT or stack[-1][4]))
     add(page[at:])
     close()

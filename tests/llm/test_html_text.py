@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 import pytest
 
@@ -58,3 +59,19 @@ def test_pages_table(spark):
     found = {row.page_id: row.text for row in html_text.extract_text(pages).collect()}
     assert found == {i: text for i, (_, text) in enumerate(PAGES)}
     assert html_text.extract_text(pages.limit(0)).collect() == []
+
+
+ARTICLE = "<p>" + " ".join(f"word{i}" for i in range(60)) + "</p>"
+
+
+@pytest.mark.parametrize("frame", ["<div class='site-content has-sidebar'>{}</div>", "<div class='post comments-open'>{}</div>", "<div class='post ad-free'>{}</div>",
+                                   "<div class='layout-no-sidebar'>{}</div>", "<form action='/page'>{}</form>"])
+def test_names_of_page_states_and_a_form_around_the_page_keep_the_article(frame):
+    page = "<div class='main-nav'><a href='/'>Home</a> <a href='/b'>Blog</a></div>" + ARTICLE + "<div class='comments'><p>I agree with all of this.</p></div>"
+    assert html_text.main_text(f"<html><body>{frame.format(page)}</body></html>") == ARTICLE[3:-4]
+
+
+def test_many_unclosed_tags_take_linear_time():
+    began = time.process_time()
+    html_text.main_text("<a " * 300_000)
+    assert time.process_time() - began < 20
