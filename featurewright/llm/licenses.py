@@ -22,6 +22,7 @@ _GAP = r"(?:(?!\b(?:gnu (?:affero |lesser |library )?general|apache|mozilla|ecli
 #: Identifiers of normalised sentences; where two overlap, the earlier in this list counts.  A group named v is the version.
 SENTENCES = [
     ("spdx", r"spdx-license-identifier:? (?P<v>[a-z0-9.+-]+)"),
+    ("named", r"\blicense: ?(?P<v>(?:apache|a?gpl|lgpl|mpl|epl|bsd|cc-by|cc0)-[a-z0-9.+-]*\d[a-z0-9.+-]*|mit|isc|zlib|unlicense)(?![a-z0-9-])"),
     ("gpl-version-or-later", rf"gnu general public license{_GAP}version (?P<v>\d(?:\.\d)?)\b{_GAP}\blater\b"),
     ("lgpl-version-or-later", rf"gnu (?:lesser|library) general public license{_GAP}version (?P<v>\d(?:\.\d)?)\b{_GAP}\blater\b"),
     ("agpl-version-or-later", rf"gnu affero general public license{_GAP}version (?P<v>\d(?:\.\d)?)\b{_GAP}\blater\b"),
@@ -34,6 +35,10 @@ SENTENCES = [
     ("mpl-version", rf"mozilla public license(?:{_GAP}(?:version|v\.) ?(?P<v>\d(?:\.\d)?)\b)?"),
     ("epl-version", rf"eclipse public license(?:{_GAP}(?:version|v) ?(?P<v>\d(?:\.\d)?)\b)?"),
     ("cc-version", r"\b(?:cc|creative commons)[ -](?P<v>(?:by|zero|0)(?:[ -](?:nc|sa|nd))*(?: \d(?:\.\d)?)?)\b"),
+    ("cc-long", r"creative commons attribution(?P<v>(?:[ -](?:noncommercial|sharealike|noderivatives|noderivs))*(?: \d\.\d)?)"),
+    ("cc-zero", r"\bcc0(?: (?P<v>\d\.\d))?(?![a-z0-9-])"),
+    ("agpl-short", r"\bagpl[ -]?v?(?P<v>\d(?:\.\d)?)\b"), ("lgpl-short", r"\blgpl[ -]?v?(?P<v>\d(?:\.\d)?)\b"), ("gpl-short", r"\bgpl[ -]?v?(?P<v>\d(?:\.\d)?)\b"),
+    ("bsd-clause", r"\bbsd (?P<v>[234]-clause)\b"), ("unlicense", r"\bthe unlicense\b"),
     ("mit-name", r"\bmit license|licensed under (?:the )?mit\b"),
     ("bsd-name", r"\b(?P<v>[234]-clause) bsd\b|\bbsd license"),
     ("isc-name", r"\bisc license"),
@@ -46,9 +51,9 @@ SENTENCES = [
     ("bsd-advert", r"all advertising materials mentioning features or use of this software"),
     ("bsd-name-use", r"may be used to endorse or promote products"),
     ("public-domain", r"\b(?:released|dedicated|placed) (?:in|to|into) the public domain"),
-    ("as-is", r"software is provided (?:by .*?)?as is\b"),
+    ("as-is", r"software is provided (?:by (?:(?!software is provided).)*?)?as is\b"),
     ("all-rights", r"all rights reserved"),
-    ("copyright", r"copyright.*?\d{4}"),
+    ("copyright", r"copyright(?:(?!copyright).)*?\d{4}"),
 ]
 #: Licence by identifier sequence, in the order of trial; {v} stands for the last version that its sentences name.
 RULES = [
@@ -60,7 +65,8 @@ RULES = [
     (("gpl-version", "or-later"), "GPL-{v}-or-later"), (("lgpl-version", "or-later"), "LGPL-{v}-or-later"),
     (("agpl-version", "or-later"), "AGPL-{v}-or-later"),
     (("gpl-version", "of-version"), "GPL-{v}"), (("lgpl-version", "of-version"), "LGPL-{v}"), (("agpl-version", "of-version"), "AGPL-{v}"),
-    (("spdx",), "{v}"), (("gpl-version-or-later",), "GPL-{v}-or-later"), (("lgpl-version-or-later",), "LGPL-{v}-or-later"),
+    (("spdx",), "{v}"), (("named",), "{v}"), (("cc-long",), "CC-BY{v}"), (("cc-zero",), "CC0-{v}"), (("agpl-short",), "AGPL-{v}"), (("lgpl-short",), "LGPL-{v}"),
+    (("gpl-short",), "GPL-{v}"), (("bsd-clause",), "BSD-{v}"), (("unlicense",), "Unlicense"), (("gpl-version-or-later",), "GPL-{v}-or-later"), (("lgpl-version-or-later",), "LGPL-{v}-or-later"),
     (("agpl-version-or-later",), "AGPL-{v}-or-later"),
     (("agpl-version",), "AGPL-{v}"), (("lgpl-version",), "LGPL-{v}"), (("gpl-version",), "GPL-{v}"), (("apache-version",), "Apache-{v}"),
     (("mpl-version",), "MPL-{v}"), (("epl-version",), "EPL-{v}"), (("cc-version",), "CC-{v}"), (("mit-name",), "MIT"),
@@ -73,12 +79,15 @@ NEUTRAL = {"copyright", "as-is"}
 #: Each known sentence holds one of these words or "cc"; what has none needs no closer look.  As single words they are
 #: found whatever line breaks and marks stand between them and the next word.
 HINTS = ("licen", "copyright", "permission", "redistribution", "reserved", "domain", "commons", "advertising", "endorse", "provided",
-         "-clause")
+         "-clause", "gpl")
 #: A sentence with one of these may belong to a licence even if it isn't known.
 LEGAL = HINTS[:4]
 
-#: A tag such as "SPDX-License-Identifier:" belongs to what follows it.
-_ENDS = re.compile(r"(?<=[.;:!?])(?<!identifier:)\s+|\n\s*\n", re.I)
+#: Parts of the long names of Creative Commons licences.
+SHORT_NAMES = {"NONCOMMERCIAL": "NC", "SHAREALIKE": "SA", "NODERIVATIVES": "ND", "NODERIVS": "ND"}
+
+#: A tag such as "SPDX-License-Identifier:" or "License:" belongs to what follows it.
+_ENDS = re.compile(r"(?<=[.;:!?])(?<!identifier:)(?<!license:)(?<!licence:)\s+|\n\s*\n", re.I)
 _MARKS = re.compile(r"[\"'“”‘’`,()/_*#>]|\(c\)|^\s*(?:\d+|[a-z])[.)]\s", re.M)
 _CC = re.compile(r"cc(?<![a-z]cc)(?![a-z])")
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
@@ -145,6 +154,8 @@ def match_rules(sentences: list[tuple[str, str, int, int]]) -> list[dict]:
                 end += 1
             if not missing:
                 version = next((s[1] for s in reversed(sentences[at:end]) if s[1]), "").upper().replace(" ", "-")
+                for long, short in SHORT_NAMES.items():
+                    version = version.replace(long, short)
                 found.append({"license": licence.format(v=version).rstrip("-"), "start": sentences[at][2], "end": sentences[end - 1][3]})
                 at = end
                 break

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -87,3 +88,24 @@ def test_odd_texts(spark):
     found = licenses.scan_licenses(documents(spark, list(enumerate(odd_texts())))).collect()
     assert [row.spans for row in found] == [[]] * len(odd_texts())
     assert licenses.scan_licenses(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("notice, licence", [
+    ("License: MIT", "MIT"), ("License: Apache-2.0", "APACHE-2.0"), ("Licensed under GPLv3", "GPL-3"), ("BSD 3-Clause License", "BSD-3-CLAUSE"),
+    ("Creative Commons Attribution 4.0 International License", "CC-BY-4.0"), ("CC0 1.0 Universal", "CC0-1.0"), ("The Unlicense", "Unlicense"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International", "CC-BY-NC-SA-4.0"), ("LGPL v2.1", "LGPL-2.1"),
+])
+def test_short_notices(notice, licence):
+    for text in (notice, f"Some words before.\n{notice}.\nAnd some after."):
+        assert [span["license"] for span in licenses.match_rules(licenses.sentence_ids(text))] == [licence]
+
+
+def test_prose_about_licences_names_none():
+    text = "He lost his driving license: it was in the car. A mitten and a clause. The creative people of the commons met."
+    assert {span["license"] for span in licenses.match_rules(licenses.sentence_ids(text))} <= {"unknown"}
+
+
+def test_repeated_words_take_linear_time():
+    began = time.process_time()
+    licenses.sentence_ids("copyright " * 100_000)
+    assert time.process_time() - began < 20
