@@ -8,6 +8,9 @@ Tables
     feature_store          the long, append-only feature log, partitioned by
                            ``feature_date`` (date of ``feature_ts``) so that
                            point-in-time and recent reads prune partitions
+    published_features     checked batches of the same log, each in a folder of
+                           its own that readers see once it is complete
+    feature_quarantine     the rows that such a check kept out, by batch
     customer_features      the wide snapshot table, partitioned by snapshot time
     audit                  object/row-count audits
 Views (session temp views)
@@ -17,7 +20,7 @@ Views (session temp views)
 from __future__ import annotations
 
 from datetime import datetime
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +34,13 @@ RAW = "customer_transactions"
 QUARANTINE = "quarantine"
 CLEANED = "tx_cleaned"
 LOG = "feature_store"
+PUBLISHED = "published_features"
+KEPT_OUT = "feature_quarantine"
 WIDE = "customer_features"
 AUDIT = "audit"
 
 LOG_COLUMNS = [f.name for f in FEATURE_LOG.fields]
+DATED_LOG = T.StructType(FEATURE_LOG.fields + [T.StructField("feature_date", T.DateType())])
 RAW_COLUMNS = [f.name for f in RAW_TRANSACTIONS.fields]
 WIDE_COLUMNS = [f.name for f in STORED_SNAPSHOTS.fields]
 
@@ -139,11 +145,39 @@ class FeatureStore:
 
         With ``since``, feature dates before its day are not read.
         """
-        rows = self.read(LOG, T.StructType(FEATURE_LOG.fields + [T.StructField("feature_date", T.DateType())]))
+        rows = self.read(LOG, DATED_LOG)
+        published = [unquote(name.removeprefix("batch_id=")) for name in S.names_in(self.spark, self.path(PUBLISHED)) if name.startswith("batch_id=")]
+        complete = [batch for batch in published if self.is_published(batch)]
+        if complete:
+            rows = rows.unionByName(self._published(complete))
         if since is not None:
             rows = rows.where(F.col("feature_date") >= F.lit(since.date()))
         return rows.select(LOG_COLUMNS)
 
+    def is_published(self, batch_id: str) -> bool:
+        return self.has_batch(PUBLISHED, batch_id)
+
+    def publish_features(self, rows: DataFrame, batch_id: str) -> None:
+        """Add a batch to the log; readers see none of its rows until all are written."""
+        (rows.select(LOG_COLUMNS).withColumn("feature_date", F.to_date("feature_ts"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("feature_date")
+         .parquet(self.path(self._batch(PUBLISHED, batch_id))))
+
+    def _published(self, batch_ids: list[str]) -> DataFrame:
+        paths = [self.path(self._batch(PUBLISHED, batch)) for batch in batch_ids]
+        return self.spark.read.schema(DATED_LOG).option("basePath", self.path(PUBLISHED)).parquet(*paths).select(DATED_LOG.names)
+
+    def published_features(self, batch_ids: list[str]) -> DataFrame:
+        """Log rows of the given published batches."""
+        return self._published(batch_ids).select(LOG_COLUMNS)
+
+    def quarantine_features(self, rows: DataFrame, batch_id: str) -> None:
+        """Store the rows that a batch's check kept out, with their problem."""
+        self.write_batch(rows.select(*LOG_COLUMNS, "problem"), KEPT_OUT, batch_id)
+
+    def quarantined_features(self, batch_id: str) -> DataFrame:
+        return self.read(self._batch(KEPT_OUT, batch_id), T.StructType(FEATURE_LOG.fields + [T.StructField("problem", T.StringType())]))
+
     def log(self, since: datetime | None = None) -> DataFrame:
         own = self.own_log(since)
         if self.base_log is None:

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from featurewright.plans import history, profiles, sales, snapshots, store, training, transactions
+from featurewright.plans import forecasts, history, profiles, publishing, sales, snapshots, store, training, transactions
 from tests.oracle import assert_matches
 
-MODULES = [transactions, store, sales, snapshots, profiles, training, history]
+MODULES = [transactions, store, sales, snapshots, profiles, training, history, forecasts, publishing]
 ORDERED = {"daily_aggregates", "entity_features_long", "star_join", "top_k_entities"}
 
 
