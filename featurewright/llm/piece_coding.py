@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import groupby
 
 import ahocorasick
@@ -59,16 +60,33 @@ class PieceCoder:
         self.words = _Words(self)
 
     def merge(self, text: str) -> list[str]:
-        """Merge characters, best score first and leftmost of equals, until no pair is a piece."""
-        tokens = list(text)
-        while len(tokens) > 1:
-            scores = [self.score.get(a + b, -float("inf")) for a, b in zip(tokens, tokens[1:])]
-            best = max(scores)
-            if best == -float("inf"):
-                break
-            i = scores.index(best)
-            tokens[i:i + 2] = [tokens[i] + tokens[i + 1]]
-        return tokens
+        """Merge characters, best score first and leftmost of equals, until no pair is a piece.
+
+        Pairs wait in a heap, so that a long run of blanks takes little more
+        than linear time.
+        """
+        size, tokens, waiting = len(text), list(text), []
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < size:
+                pair = tokens[left] + tokens[after[left]]
+                if pair in self.score:
+                    heappush(waiting, (-self.score[pair], left, pair))
+
+        for i in range(size):
+            offer(i)
+        while waiting:
+            _, left, pair = heappop(waiting)
+            right = after[left]
+            if not tokens[left] or right == size or tokens[left] + tokens[right] != pair:
+                continue  # one of the two was merged with another since
+            tokens[left], tokens[right] = pair, ""
+            after[left] = after[right]
+            before[after[right]] = left
+            offer(before[left])
+            offer(left)
+        return [token for token in tokens if token]
 
     def compatible(self, left: str, right: str) -> bool:
         """True if ``left`` and ``right`` stay apart when their text is merged again."""

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -35,5 +36,13 @@ def test_codes_equal_the_library_on_documents(spark, model, data_root):
     check(spark, model, texts)
 
 
+def test_long_runs_take_linear_time(model):
+    coder, library = piece_coding.PieceCoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    start = time.process_time()
+    for text in ("word" + " " * 200_000, " " * 150_001 + "x", "ab" * 100_000, "." * 200_000, "\n" * 200_000):
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
+    assert time.process_time() - start < 60
+
+
 def test_no_rows(spark, model):
     assert piece_coding.encode_texts(documents(spark, []), model).collect() == []
