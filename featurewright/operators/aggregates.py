@@ -1,6 +1,6 @@
 """Per-entity and per-day aggregations.
 
-All of them are single hash aggregations: Spark computes partial aggregates
+All but the purchase profile are single hash aggregations: Spark computes partial aggregates
 before the shuffle, so a customer holding a large share of the rows sends one
 partial row per map task instead of all its rows.
 """
@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurewright.functions.values import date_lit, in_trailing_window
+from featurewright.operators import sequence
 
 
 def customer_agg_30d(measures: DataFrame, as_of: str | datetime, days: int = 30,
@@ -84,28 +85,26 @@ def category_features(sales: DataFrame, categories: list[str], key: str = "custo
 
 
 def purchase_profile(sales: DataFrame, key: str = "customer_id", date_col: str = "purchase_date",
-                     amount: str = "sale_amount") -> DataFrame:
+                     amount: str = "sale_amount", parts: int | None = None) -> DataFrame:
     """Min, max, exact median and sample deviation of amounts, first and last date.
 
-    Equal amounts of a customer are counted first, so the median is read from
-    a sorted window over distinct amounts, which can spill.
+    Equal amounts of a customer are counted first; the median is the amount
+    whose running counts from both ends meet in the middle.  These come from
+    a scan that spreads a customer with many amounts over several tasks.
     """
-    x, n, own = F.col(amount), F.col("_n"), Window.partitionBy(key)
-    counts = sales.groupBy(key, amount).agg(F.count(amount).alias("_n"), F.min(date_col).alias("_first"), F.max(date_col).alias("_last"))
-    ranked = (counts.withColumn("_upto", F.sum("_n").over(own.orderBy(amount))).withColumn("_total", F.sum("_n").over(own))
-              .withColumn("_mean", F.sum(x * n).over(own) / F.nullif("_total", F.lit(0))))
+    counts = sales.where(F.col(amount).isNotNull()).groupBy(key, amount).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = sequence.scan(sequence.in_parts(counts, key, [amount], parts), key, [amount], {"_upto": (F.sum, F.col("_n"))})
+    ranked = sequence.scan(ranked, key, [amount], {"_from": (F.sum, F.col("_n"))}, sequence.FROM)
+    before, total = F.col("_upto") - F.col("_n"), F.col("_upto") + F.col("_from") - F.col("_n")
 
     def at(rank: Column) -> Column:
-        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - n), x))
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= before), F.col(amount)))
 
-    squares = F.sum(n * (x - F.col("_mean")) * (x - F.col("_mean")))
-    return (ranked.groupBy(key)
-            .agg(F.min(amount).alias("min_amount"),
-                 F.max(amount).alias("max_amount"),
-                 ((at(F.floor((F.col("_total") - 1) / 2)) + at(F.floor(F.col("_total") / 2))) / 2).alias("median_amount"),
-                 F.sqrt(squares / F.nullif(F.sum("_n") - 1, F.lit(0))).alias("std_amount"),
-                 F.min("_first").alias("first_purchase_date"),
-                 F.max("_last").alias("last_purchase_date")))
+    medians = ranked.groupBy(F.col(key).alias("_key")).agg(((at(F.floor((total - 1) / 2)) + at(F.floor(total / 2))) / 2).alias("median_amount"))
+    spread = sales.groupBy(key).agg(F.min(amount).alias("min_amount"), F.max(amount).alias("max_amount"), F.stddev_samp(amount).alias("std_amount"),
+                                    F.min(date_col).alias("first_purchase_date"), F.max(date_col).alias("last_purchase_date"))
+    return spread.join(medians, F.col(key).eqNullSafe(F.col("_key")), "left").select(
+        key, "min_amount", "max_amount", "median_amount", "std_amount", "first_purchase_date", "last_purchase_date")
 
 
 def approx_distinct_daily(df: DataFrame, ts: str = "transaction_ts", key: str = "customer_id",

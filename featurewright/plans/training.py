@@ -56,14 +56,10 @@ def stratified_split(spark: SparkSession, data_dir: str, as_of: str = "2025-10-0
     return models.stratified_split(_materialised(labelled), "customer_id", "high_value_customer", test_size, seed)
 
 
-def _split_matrix(spark, data_dir, test_size, seed, label=None):
+def _split_matrix(spark, data_dir, test_size, seed):
     rows, predictors = models.training_rows(feature_matrix(spark, data_dir), TARGET)
     rows = _materialised(rows)
-    if label is None:
-        split = models.seeded_split(rows, "entity_id", test_size, seed)
-    else:
-        split = models.stratified_split(rows, "entity_id", label, test_size, seed)
-    return _materialised(split), predictors
+    return models.seeded_split(rows, "entity_id", test_size, seed), predictors  # a split is stored as it is numbered
 
 
 def train_regression(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42,
@@ -89,10 +85,13 @@ def train_regressor(spark: SparkSession, data_dir: str, store_dir: str | None =
     return metrics.regression_metrics(scored, TARGET, "prediction", "split")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance of each predictor in the trained regression forest, highest first."""
-    bundle, _ = train_regression(spark, data_dir)
-    return bundle.importances(spark)
+def feature_importance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Importance of each predictor in the store's regression forest, highest first; trained first if there is none."""
+    store = _store(spark, store_dir)
+    path = store.path("models/regressor_importances")
+    if not S.path_exists(spark, f"{path}/_SUCCESS"):
+        train_regressor(spark, data_dir, store.location)
+    return spark.read.parquet(path).orderBy(F.desc("importance"), "feature")
 
 
 def batch_predict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -128,7 +127,7 @@ def train_classification(spark: SparkSession, data_dir: str, path: str, test_siz
     labelled = median_split_label(_materialised(rows), TARGET, "label")
     names = sorted(["High Value", "Low Value"])
     coded = labelled.withColumn("label_code", F.when(F.col("label") == names[0], 0.0).otherwise(1.0))
-    split = _materialised(models.stratified_split(coded, "entity_id", "label", test_size, seed))
+    split = models.stratified_split(coded, "entity_id", "label", test_size, seed)
     train = split.where(F.col("split") == "train")
     bundle = models.fit_forest(train, predictors, "label_code", "classification", num_trees, max_depth, seed, names)
     bundle.save(spark, path)

@@ -2,14 +2,15 @@
 
 import math
 import random
-from datetime import datetime, timedelta
+import statistics
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from featurewright.operators import asof, models, quantiles, ranking, sequence
+from featurewright.operators import aggregates, asof, models, quantiles, ranking, sequence
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +183,13 @@ def test_splits_are_exact_and_stable(spark):
     for c, n in [("a", 152), ("b", 51)]:
         assert abs(counts[(c, "test")] - 0.2 * n) < 1
     assert models.allocate_test_counts({"a": 10, "b": 1}, 0.2) is None
+
+
+def test_medians_of_a_customer_spread_over_parts(spark):
+    rows = [("hot", i * 37 % 211 / 4, date(2025, 1, 1)) for i in range(900)] + [("odd", 3.0, None), ("odd", None, None), ("none", None, None), (None, 1.0, None), (None, 2.0, None)]
+    found = aggregates.purchase_profile(spark.createDataFrame(rows, "customer_id string, sale_amount double, purchase_date date"), parts=6)
+    want = {}
+    for customer in {row[0] for row in rows}:
+        amounts = [x for c, x, _ in rows if c == customer and x is not None]
+        want[customer] = statistics.median(amounts) if amounts else None
+    assert {row.customer_id: row.median_amount for row in found.collect()} == want

@@ -60,3 +60,9 @@ def test_noisy_target_residuals(spark, data_dir):
             assert abs(r["s"] - sd) <= sd * 5 / math.sqrt(2 * r["n"])
     again = training.noisy_target(spark, data_dir)
     assert sorted(t.select("entity_id", "target").collect()) == sorted(again.join(m, "entity_id").select("entity_id", "target").collect())
+
+
+def test_importances_are_read_from_the_store(spark, data_dir, tmp_path):
+    saved = [("b", 0.25), ("a", 0.25), ("c", 0.5)]  # made up for the test; training would give others
+    spark.createDataFrame(saved, "feature string, importance double").write.parquet(str(tmp_path / "models/regressor_importances"))
+    assert [row.feature for row in training.feature_importance(spark, data_dir, str(tmp_path)).collect()] == ["c", "a", "b"]
