@@ -1,7 +1,7 @@
 """Collocations: phrases whose words occur together more often than by chance.
 
 Only frequent phrases matter, and all parts of a frequent phrase are at least
-as frequent.  So counting takes two passes over the texts, which are packed
+as frequent.  So counting takes two passes over the texts, which are dealt
 into runs of a few megabytes:
 
 1. Each run reports its word pairs with their counts.  The counts of a pair,
@@ -36,38 +36,49 @@ BLANKS = ENDS.copy()
 BLANKS[[0x20, 0x09]] = True
 #: Bytes of text in a run.
 RUN = 1 << 22
+#: Phrases that a run reports at once.
+BATCH = 1 << 16
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    run = TaskContext.get().partitionId() << 32
-    held, size = [], 0
-
-    def packed() -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        columns = [pa.array([table[name].to_pylist()], pa.list_(pa.string())) for name in ("group", "text")]
-        return pa.RecordBatch.from_arrays([pa.array([run]), *columns], ["run", "groups", "texts"])
-
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the runs that the texts fall into."""
+    run, size = TaskContext.get().partitionId() << 32, 0
     for part in (part for batch in batches for part in pieces([batch], "text", RUN // 4)):
-        held.append(part)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), run)), part.column("group"), part.column("text")], ["run", "group", "text"])
         size += part.column("text").nbytes
         if size >= RUN:
-            yield packed()
-            run, held, size = run + 1, [], 0
+            run, size = run + 1, 0
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each run, which follow each other."""
+    held, last = [], None
+    for batch in batches:
+        numbers = batch.column("run").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+        for start, end in zip(edges[:-1], edges[1:]):
+            if start == end:
+                continue
+            if held and numbers[start] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            last = numbers[start]
+            held.append(batch.slice(start, end - start))
     if held:
-        yield packed()
+        yield pa.Table.from_batches(held)
 
 
 class Run:
     """The words of a run, with the piece and the group of each."""
 
-    def __init__(self, groups: list[str], texts: pa.Array):
-        self.words = Words(texts, lower=True, blanks=BLANKS)
+    def __init__(self, rows: pa.Table):
+        self.words = Words(rows["text"].combine_chunks(), lower=True, blanks=BLANKS)
         text = self.words.text_of()
         self.piece = np.concatenate(([0], np.cumsum(ENDS[self.words.data])))[self.words.start] + text
-        self.names = np.array(sorted(set(groups)), object)
-        number = {name: i for i, name in enumerate(self.names)}
-        self.group = np.array([number[name] for name in groups], np.int64)[text]
-        self.salt = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in self.names], np.uint64)[self.group]
+        groups = rows["group"].combine_chunks().dictionary_encode()
+        self.names = groups.dictionary
+        self.group = groups.indices.to_numpy()[text]
+        self.salt = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in self.names.to_pylist()], np.uint64)[self.group]
 
     def phrases(self, size: int) -> np.ndarray:
         """Keys of the phrases of ``size`` words that start at each word; they differ between groups."""
@@ -79,48 +90,57 @@ class Run:
         inside[:max(0, len(inside) - size + 1)] = self.piece[size - 1:] == self.piece[:max(0, len(inside) - size + 1)]
         return inside
 
-    def text(self, at: int, size: int) -> str:
-        data, start, end = self.words.data, self.words.start, self.words.end
-        return b" ".join(data[start[i]:end[i]].tobytes() for i in range(at, at + size)).decode()
+    def texts(self, at: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words from each of these words on, joined by one space."""
+        word = (at[:, None] + np.arange(size)).ravel()
+        ends = np.cumsum(self.words.end[word] - self.words.start[word] + 1)  # a space follows each word
+        begins = np.concatenate(([0], ends[:-1]))
+        data = self.words.data[np.minimum(np.repeat(self.words.start[word] - begins, ends - begins) + np.arange(ends[-1]), len(self.words.data) - 1)]
+        data[ends - 1] = 0x20
+        inner = np.ones(len(data), bool)
+        inner[ends[size - 1::size] - 1] = False
+        offsets = np.concatenate(([0], ends[size - 1::size] - np.arange(1, len(at) + 1))).astype(np.int32)
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data[inner]))
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for number, groups, texts in zip(*(batch.column(name) for name in ("run", "groups", "texts"))):
-            run = Run(groups.as_py(), texts.values)
-            keys, counts = np.unique(run.phrases(2)[run.whole(2)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number.as_py())), pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))],
-                                             ["run", "pair", "count"])
+    for rows in _gathered(batches):
+        run = Run(rows)
+        keys, counts = np.unique(run.phrases(2)[run.whole(2)], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), rows["run"][0].as_py())), pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))],
+                                         ["run", "pair", "count"])
 
 
 def _phrases(longest: int):
     """How often each word and each phrase of frequent pairs occurs in a run; size 0 stands for all words of a group."""
 
+    def table(run: Run, group: np.ndarray, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([run.names.take(pa.array(group)), phrases, pa.array(np.full(len(group), size, np.int32)), pa.array(counts.astype(np.int64))],
+                                          ["group", "phrase", "size", "count"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for groups, texts, pairs in zip(*(batch.column(name) for name in ("groups", "texts", "pairs"))):
-                run = Run(groups.as_py(), texts.values)
-                frequent = np.sort(np.array(pairs.as_py() or [], np.int64).view(np.uint64))
-                keys = run.phrases(2)
-                joined = run.whole(2)
-                if len(frequent):
-                    joined &= frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
-                else:
-                    joined[:] = False
-                total = np.bincount(run.group, minlength=len(run.names))
-                columns = [(run.names.tolist(), [""] * len(total), np.zeros(len(total), np.int32), total)]
-                linked = np.ones(len(keys), bool)
-                for size in range(1, longest + 1):
-                    if size > 1:  # the phrase one word shorter, and the pair at its end
-                        linked[:len(keys) - size + 2] &= joined[size - 2:]
-                        linked[max(0, len(keys) - size + 1):] = False
-                    at = np.flatnonzero(linked)
-                    _, first, counts = np.unique(run.phrases(size)[at], return_index=True, return_counts=True)
-                    first = at[first]
-                    columns.append((run.names[run.group[first]].tolist(), [run.text(i, size) for i in first.tolist()], np.full(len(first), size, np.int32), counts))
-                for names, phrases, sizes, counts in columns:
-                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(phrases, pa.string()), pa.array(sizes), pa.array(counts.astype(np.int64))],
-                                                     ["group", "phrase", "size", "count"])
+        for rows in _gathered(batches):
+            run = Run(rows.filter(rows["text"].is_valid()))
+            frequent = np.sort(rows["pair"].drop_null().to_numpy().view(np.uint64))
+            keys = run.phrases(2)
+            joined = run.whole(2)
+            if len(frequent):
+                joined &= frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
+            else:
+                joined[:] = False
+            total = np.bincount(run.group, minlength=len(run.names))
+            yield table(run, np.arange(len(total)), pa.array([""] * len(total), pa.string()), 0, total)
+            linked = np.ones(len(keys), bool)
+            for size in range(1, longest + 1):
+                if size > 1:  # the phrase one word shorter, and the pair at its end
+                    linked[:len(keys) - size + 2] &= joined[size - 2:]
+                    linked[max(0, len(keys) - size + 1):] = False
+                at = np.flatnonzero(linked)
+                _, first, counts = np.unique(run.phrases(size)[at], return_index=True, return_counts=True)
+                first = at[first]
+                for start in range(0, len(first), BATCH):
+                    part = first[start:start + BATCH]
+                    yield table(run, run.group[part], run.texts(part, size), size, counts[start:start + BATCH])
 
     return count
 
@@ -128,11 +148,12 @@ def _phrases(longest: int):
 def phrase_counts(docs: DataFrame, group: Column, longest: int, least: int, run: RunFolder) -> DataFrame:
     """All words and phrases that occur ``least`` times in a group: ``group, phrase, size, f``; size 0 counts all words."""
     texts = docs.where("text IS NOT NULL").select(group.cast("string").alias("group"), "text")
-    runs = run.keep(texts.mapInArrow(_pack, "run long, groups array<string>, texts array<string>"), "runs")
+    runs = run.keep(texts.mapInArrow(_deal, "run long, group string, text string"), "runs")
     pairs = runs.mapInArrow(_pairs, "run long, pair long, count int")
-    frequent = (pairs.withColumn("total", F.sum("count").over(Window.partitionBy("pair"))).where(F.col("total") >= least)
-                .groupBy("run").agg(F.collect_list("pair").alias("pairs")))
-    counted = runs.join(run.keep(frequent, "frequent"), "run", "left").mapInArrow(_phrases(longest), "group string, phrase string, size int, count long")
+    frequent = pairs.withColumn("total", F.sum("count").over(Window.partitionBy("pair"))).where(F.col("total") >= least).select("run", "pair")
+    # Texts and pairs of a run meet as sorted rows, so no row or list grows with the corpus.
+    met = runs.unionByName(frequent, allowMissingColumns=True).repartition("run").sortWithinPartitions("run")
+    counted = met.mapInArrow(_phrases(longest), "group string, phrase string, size int, count long")
     return run.keep(counted.groupBy("group", "phrase", "size").agg(F.sum("count").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0)), "counts")
 
 

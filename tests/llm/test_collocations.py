@@ -2,9 +2,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from featurewright.llm.collocations import collocations, cut_score
+from featurewright.llm.collocations import _phrases, collocations, cut_score, phrase_counts
+from featurewright.llm.tables import RunFolder
 from tests.llm.helpers import odd_texts
 
 
@@ -55,3 +58,28 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string"), F.col("lang")).collect() == []
+
+
+def test_rows_between_the_passes_stay_small(spark):
+    kept = {}
+
+    class Folder(RunFolder):
+        def keep(self, frame, name):
+            kept[name] = super().keep(frame, name)
+            return kept[name]
+
+    docs = spark.createDataFrame([("en", "a b c a b")] * 50, "lang string, text string")
+    counts = phrase_counts(docs, F.col("lang"), 3, 60, Folder(spark, "test"))
+    assert {(r["phrase"], r["f"]) for r in counts.collect()} == {("", 250), ("a", 100), ("b", 100), ("a b", 100)}
+    assert kept["runs"].count() == 50
+    assert not any(isinstance(field.dataType, ArrayType) for frame in kept.values() for field in frame.schema)
+
+
+def test_a_run_may_span_batches():
+    def batch(*rows):
+        return pa.RecordBatch.from_pylist([dict(zip(("run", "group", "text", "pair"), row)) for row in rows],
+                                          pa.schema({"run": pa.int64(), "group": pa.string(), "text": pa.string(), "pair": pa.int64()}))
+
+    found = _phrases(2)(iter([batch((1, "x", "A b", None)), batch((1, None, None, 5), (1, "y", "b", None), (2, "x", "c É", None)), batch(), batch((2, "x", "c", None))]))
+    rows = [tuple(row.values()) for part in found for row in part.to_pylist()]
+    assert sorted(rows) == [("x", "", 0, 2), ("x", "", 0, 3), ("x", "a", 1, 1), ("x", "b", 1, 1), ("x", "c", 1, 2), ("x", "É", 1, 1), ("y", "", 0, 1), ("y", "b", 1, 1)]
