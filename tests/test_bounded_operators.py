@@ -62,6 +62,13 @@ def test_running_total_and_fills(purchases):
     assert _rows(got, got.columns) == _rows(want, want.columns)
 
 
+def test_fills_take_linear_work(purchases):
+    got = sequence.fill_forward_backward(purchases, "customer_id", ORDER, "sale_amount", "f", "b")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan.lower()
+    assert "unboundedfollowing" not in plan.lower()  # such a frame is added up anew for every row
+
+
 def test_trailing_time_sums(spark):
     rnd = random.Random(3)
     base = datetime(2025, 3, 1)
