@@ -4,7 +4,7 @@
 2. Two similar sets share some of their grams of least hash.  A set with too
    few such grams that occur elsewhere has no partner and drops out here, which
    leaves only the sets that look like copies.
-3. Grams of the remaining sets are ordered by frequency, rarest first.  Sets
+3. Grams of the remaining sets are ordered by magnitude of frequency, rarest first.  Sets
    with the same size and prefix under that order form one group, and only
    groups that share a prefix gram and fit in size become candidates.
 4. Members are verified on their whole sets.  First each set meets a pivot for
@@ -85,6 +85,11 @@ def _sets(size: int):
     return build
 
 
+def ranked(df: Column, gram: Column) -> Column:
+    """A gram as one number that sorts by the power of two that its frequency reaches, then by hash."""
+    return F.shiftleft(F.floor(F.log2(df)).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(gram, 7))
+
+
 def _by_gram(frame: DataFrame, columns: list[str], percent: int) -> DataFrame:
     """A row for each prefix gram; ``left`` counts the set's shared grams from this one on."""
     rows = frame.select(*columns, F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "gram"))
@@ -178,9 +183,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     members = sets.select("id", "n", F.explode("grams").alias("gram"))
     frequent = members.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
     by_rarity = (members.join(frequent, "gram").groupBy("id", "n")
-                 .agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"), (F.sum("df") / F.col("n")).alias("common")))
+                 .agg(F.sort_array(F.collect_list(ranked(F.col("df"), F.col("gram")))).alias("grams"), (F.sum("df") / F.col("n")).alias("common")))
     length = F.size("grams") - F.ceil(F.col("n") * percent / 100) + 1
-    prefixes = by_rarity.where(length > 0).select("id", "n", "common", F.slice("grams", F.lit(1), length.cast("int"))["gram"].alias("prefix"))
+    prefixes = run.keep(by_rarity.where(length > 0).select("id", "n", "common", F.slice("grams", F.lit(1), length.cast("int")).alias("prefix")), "by_rarity")
     grouped = prefixes.groupBy("n", "prefix").agg(F.min("id").alias("group"))
     prefixes = run.keep(prefixes.join(grouped, ["n", "prefix"]).select("id", "n", "common", "group", "prefix"), "prefixes")
     groups = prefixes.where("id = group").select("group", "n", "common", "prefix")
@@ -188,7 +193,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs ``a, b`` of sets that are similar."""
-        left, right = (sets.select(F.col("id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("paired", F.lit(True))
+        paired = join_lookup(sets, ends, "id").where("paired")  # sets without a pair stay where they are
+        left, right = (paired.select(F.col("id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")
         both = pairs.distinct().join(left, "a").join(right, "b")
         shared = F.size(F.array_intersect("a_grams", "b_grams"))
         union = F.size("a_grams") + F.size("b_grams") - shared

@@ -3,6 +3,7 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from featurewright.llm import jaccard_join
 from tests.llm.helpers import documents, odd_texts, sentence
@@ -82,5 +83,26 @@ def test_blocks_report_one_host_for_each_similar_guest():
     assert jaccard_join.similar_guests(hosts, guests, 80) == [(4, 1), (6, 3)]
 
 
+def test_prefixes_are_built_once(spark, monkeypatch, capsys):
+    keep, plans = jaccard_join.RunFolder.keep, {}
+
+    def explained(self, frame, name):
+        capsys.readouterr()
+        frame.explain()
+        plans[name] = capsys.readouterr().out.split("== Initial Plan ==")[0]
+        return keep(self, frame, name)
+
+    monkeypatch.setattr(jaccard_join.RunFolder, "keep", explained)
+    rnd = random.Random(12)
+    jaccard_join.similar_components(documents(spark, [(i, sentence(rnd, 30)) for i in range(5)]))
+    assert "Exchange hashpartitioning(gram" not in plans["prefixes"]  # they are read as written, not sorted again for each use
+
+
+def test_grams_rank_by_magnitude_of_frequency_then_hash(spark):
+    rows = [(1, 5), (1, 1 << 62), (2, -(1 << 62)), (3, 1 << 40), (4, 7), (1 << 40, 0)]
+    ranks = [row[0] for row in spark.createDataFrame(rows, "df long, gram long").coalesce(1).select(jaccard_join.ranked(F.col("df"), F.col("gram"))).collect()]
+    assert [ranks.index(rank) for rank in sorted(ranks)] == [0, 1, 3, 2, 4, 5] and ranks[0] >= 0
+
+
 def test_no_rows(spark):
     assert jaccard_join.similar_components(documents(spark, [])).collect() == []
