@@ -172,10 +172,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     windows = run.keep(held.where(F.size("mixed") > 0).select(*row, "text", "mixed").mapInArrow(
         _windows(window), "doc_id long, text_hash long, at int, anchor int, content long"), "windows")
     recurring = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content")
-    single = windows.join(recurring, ["anchor", "content"]).groupBy(row).agg(F.collect_list("at").alias("windows"))
-    cut = (held.select(*row, "text", "whole").join(single, row, "left").where((F.size("whole") > 0) | F.col("windows").isNotNull())
-           .mapInArrow(_remove(window), "doc_id long, text_hash long, n_removed long, kept string")
-           .withColumn("kept_sha256", F.sha2("kept", 256)).dropDuplicates(row))
+    # Each table written ends a query, so that the shuffles of windows, of texts and of the caller's own joins don't fill disks together.
+    single = run.keep(windows.join(recurring, ["anchor", "content"]).groupBy(row).agg(F.collect_list("at").alias("windows")), "single")
+    cut = run.keep(held.select(*row, "text", "whole").join(single, row, "left").where((F.size("whole") > 0) | F.col("windows").isNotNull())
+                   .mapInArrow(_remove(window), "doc_id long, text_hash long, n_removed long, kept string")
+                   .withColumn("kept_sha256", F.sha2("kept", 256)).dropDuplicates(row), "cut")
     return (summary.select(*row, "n_words", "sha256").join(cut, row, "left")
             .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
                     F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept", "text_hash"))

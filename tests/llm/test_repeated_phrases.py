@@ -51,5 +51,13 @@ def test_repeated_rows_repeat_each_other(spark):
     assert result(repeated_phrases.remove_repeats(documents(spark, rows))) == expected(rows, 35)
 
 
+def test_reading_the_result_moves_no_texts_again(spark, capsys):
+    passage = sentence(random.Random(8), 50)
+    found = repeated_phrases.remove_repeats(documents(spark, [(1, f"{passage} a"), (2, f"b {passage}")]))
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert {row.kept for row in found.collect()} == {"a", "b"}
+
+
 def test_no_rows(spark):
     assert repeated_phrases.remove_repeats(documents(spark, [])).collect() == []
